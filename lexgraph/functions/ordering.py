@@ -3,8 +3,9 @@
 A window without a partition, or one whose partition is a single huge group,
 moves all rows into one task.  ``with_position`` numbers rows in a global order
 without doing that: it range-partitions the rows on the order, sorts each
-partition, counts rows per partition (one small row per partition and group)
-and adds to every row the number of rows that precede its partition.
+partition, checkpoints the result, counts rows per partition (one small row
+per partition and group) and adds to every row the number of rows that precede
+its partition.
 """
 
 from __future__ import annotations
@@ -38,11 +39,16 @@ def with_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*_cols(within), *_cols(order)]
+    # Range bounds come from a sample whose rows arrive in shuffle order, so two
+    # evaluations of the same plan may cut the partitions differently.  The
+    # numbered rows are checkpointed once and both the counts and the final
+    # positions are read from that single copy.
     ranked = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())
+        .checkpoint()
     )
     group = [*within]
     stats = ranked.groupBy(_PART, *group).agg(
