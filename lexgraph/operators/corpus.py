@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexgraph.functions.patterns import BODY, LINK, PAGE, RUNS, TEXT_ELEMENT, TITLE, WORD
+from lexgraph.functions.patterns import BODY, LINK, PAGE, TEXT_ELEMENT, TITLE, WORD
 
 
 def _last_title(page: Column) -> Column:
@@ -115,17 +115,19 @@ def duplicate_titles(pages: DataFrame) -> DataFrame:
 def word_offsets(records: DataFrame, text_col: str = "index_text") -> DataFrame:
     """One row per word occurrence with its zero-based offset in code points.
 
-    The text is cut into alternating letter and non-letter runs; a run's offset
-    is the summed length of the runs before it.  The running sum is a window over
-    one record, so each window group is bounded by one page, and the window is
-    partitioned by the title-partitioned records without a new shuffle."""
-    runs = records.select(
-        "title", text_col, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(RUNS), 0)).alias("pos", "run")
-    )
-    before = Window.partitionBy("title", text_col).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    with_offset = runs.withColumn(
-        "offset", F.coalesce(F.sum(F.length("run")).over(before), F.lit(0)).cast("bigint")
-    )
-    return with_offset.where(F.col("run").rlike(r"\A[A-Za-z]")).select(
-        "title", F.col("run").alias("word"), "offset"
+    Each word is paired with the separator text before it (``split`` on the
+    word pattern); a word's offset is the summed length of the earlier pairs
+    plus its own separator.  The running sum is a window over one record, so a
+    window group is bounded by one page, and the records' title partitioning
+    already satisfies it: no text is copied per word and nothing is shuffled."""
+    words = F.regexp_extract_all(F.col(text_col), F.lit(WORD), 0)
+    seps = F.split(F.col(text_col), WORD, -1)
+    pairs = F.arrays_zip(F.slice(seps, 1, F.size(words)).alias("sep"), words.alias("word"))
+    keyed = records.select("title", F.monotonically_increasing_id().alias("record"), pairs.alias("pairs"))
+    rows = keyed.select("title", "record", F.posexplode("pairs").alias("pos", "p")).select(
+        "title", "record", "pos", F.col("p.word").alias("word"),
+        (F.length("p.sep") + F.length("p.word")).alias("span"),
     )
+    upto = Window.partitionBy("title", "record").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offset = F.sum("span").over(upto) - F.length("word")
+    return rows.select("title", "word", offset.cast("bigint").alias("offset"))

@@ -12,15 +12,19 @@ reported but never stops the loop.
 Plan.  Repeated edges are folded into one weighted edge (src, dst, w =
 count / out_degree(src)) and the weighted edges are hash-partitioned by src once.
 The node state (title, out_degree, rank) is hash-partitioned by title with the
-same partition count, so each step is: a join of edges and state that needs no
+same bucket count, so each step is: a join of edges and state that needs no
 exchange, one partially aggregated shuffle of contributions keyed by dst (hub
 pages are combined map-side before the shuffle), and a co-partitioned left join
-back onto the state.  Each step's state is checkpointed to cut the lineage; D_i
-and the L1 change are two scalars read from the checkpointed state.
+back onto the state.  Edges and every step's state are written as bucketed
+tables in the shared folder: that cuts the lineage, keeps the hash
+partitioning visible to the planner, survives lost executors and lets an
+interrupted run resume.  D_i and the L1 change are two scalars read from the
+written state.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from lexgraph.functions.ordering import with_position
-from lexgraph.session import list_dirs, path_exists
+from lexgraph.session import list_dirs, new_run_dir, path_exists
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -109,6 +113,36 @@ def _stats(state: DataFrame) -> tuple[float, float]:
     return float(row["delta"]), float(row["mass"])
 
 
+def _table_name(run_dir: str, part: str) -> str:
+    digest = hashlib.sha1(run_dir.encode()).hexdigest()[:12]
+    return f"pagerank_{digest}_{part}"
+
+
+def _save_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as a Parquet table bucketed by ``key`` and read it back.
+
+    A bucketed scan reports hash partitioning on ``key``, so joins and
+    aggregates on it need no exchange; a checkpoint under adaptive execution
+    would report unknown partitioning and force a shuffle every step."""
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    df.write.mode("overwrite").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def _open_bucketed(spark: SparkSession, name: str, path: str, key: str, buckets: int, schema: str) -> DataFrame:
+    """Register an existing bucketed table folder under ``name`` (after a restart)."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return spark.table(name)
+
+
+_WEIGHTS_SCHEMA = "src STRING, dst STRING, w DOUBLE"
+_STATE_SCHEMA = "title STRING, out_degree BIGINT, rank DOUBLE, prev DOUBLE"
+
+
 def pagerank(
     titles: DataFrame,
     edges: DataFrame,
@@ -120,54 +154,60 @@ def pagerank(
 ) -> RankRun:
     """Run PageRank for exactly ``iterations`` steps from rank 1.0.
 
-    With ``run_dir`` the run is restartable: the graph and the state after every
-    step are written there, and a new call with the same folder resumes after
-    the last completed step (and recomputes nothing once all steps are done).
+    The graph and the node state after every step are written as bucketed
+    tables under ``run_dir`` (a fresh folder in the shared folder if not
+    given).  A new call with the same ``run_dir`` resumes after the last
+    completed step, and recomputes nothing once all steps are done.
     ``stop_after`` ends the call after that step, as an interruption would."""
     spark = titles.sparkSession
     p = _partitions(spark, partitions)
-    done = _completed_steps(spark, run_dir) if run_dir else []
-    weights = state = None
-    if run_dir and path_exists(spark, f"{run_dir}/graph/weights/_SUCCESS"):
-        weights = spark.read.parquet(f"{run_dir}/graph/weights").repartition(p, "src").checkpoint()
-        n = spark.read.parquet(f"{run_dir}/graph/nodes").count()
+    run_dir = run_dir or new_run_dir(spark, "pagerank")
+    weights_path, nodes_path = f"{run_dir}/graph/weights", f"{run_dir}/graph/nodes"
+    if path_exists(spark, f"{nodes_path}/_SUCCESS"):
+        p = _bucket_count(spark, run_dir, p)
+        weights = _open_bucketed(spark, _table_name(run_dir, "weights"), weights_path, "src", p, _WEIGHTS_SCHEMA)
+        nodes = _open_bucketed(spark, _table_name(run_dir, "nodes"), nodes_path, "title", p, _STATE_SCHEMA)
     else:
-        weights, state = rank_graph(titles, edges, p)
-        weights = weights.checkpoint()
-        state = state.checkpoint()
-        n = state.count()
-        if run_dir:
-            weights.write.mode("overwrite").parquet(f"{run_dir}/graph/weights")
-            state.write.mode("overwrite").parquet(f"{run_dir}/graph/nodes")
-    trace: list[tuple[int, float, float]] = []
-    start = 0
-    if done:
-        start = max(done)
-        state = spark.read.parquet(f"{run_dir}/step={start}").repartition(p, "title").checkpoint()
+        w, s = rank_graph(titles, edges, p)
+        weights = _save_bucketed(w, _table_name(run_dir, "weights"), weights_path, "src", p)
+        nodes = _save_bucketed(s, _table_name(run_dir, "nodes"), nodes_path, "title", p)
+        spark.createDataFrame([(p,)], "buckets int").write.mode("overwrite").parquet(f"{run_dir}/graph/buckets")
+    n = nodes.count()
+    done = _completed_steps(spark, run_dir)
+    start = max(done) if done else 0
+    if start:
+        state = _open_bucketed(
+            spark, _table_name(run_dir, f"step{start}"), f"{run_dir}/step={start}", "title", p, _STATE_SCHEMA
+        )
         trace = [
             (r["iteration"], r["l1_delta"], r["dangling_mass"])
             for r in spark.read.parquet(f"{run_dir}/trace").where(F.col("iteration") <= start).collect()
         ]
-    elif state is None:
-        state = spark.read.parquet(f"{run_dir}/graph/nodes").repartition(p, "title").checkpoint()
+    else:
+        state, trace = nodes, []
     _, mass = _stats(state)
     last = iterations if stop_after is None else min(iterations, stop_after)
     for i in range(start, last):
         base = damping * mass / n + (1.0 - damping)
-        state = step(weights, state, base, damping).checkpoint()
+        state = _save_bucketed(
+            step(weights, state, base, damping), _table_name(run_dir, f"step{i + 1}"), f"{run_dir}/step={i + 1}", "title", p
+        )
         delta, new_mass = _stats(state)
         row = (i + 1, delta, mass)
         trace.append(row)
         mass = new_mass
-        if run_dir:
-            spark.createDataFrame([row], TRACE_SCHEMA).write.mode("overwrite").parquet(
-                f"{run_dir}/trace/step={i + 1}"
-            )
-            state.write.mode("overwrite").parquet(f"{run_dir}/step={i + 1}")
+        spark.createDataFrame([row], TRACE_SCHEMA).write.mode("overwrite").parquet(f"{run_dir}/trace/step={i + 1}")
     trace_df = spark.createDataFrame(sorted(set(trace)), TRACE_SCHEMA)
     return RankRun(state.select("title", "rank"), trace_df, n, max(start, last))
 
 
+def _bucket_count(spark: SparkSession, run_dir: str, default: int) -> int:
+    path = f"{run_dir}/graph/buckets"
+    if not path_exists(spark, path):
+        return default
+    return int(spark.read.parquet(path).first()["buckets"])
+
+
 def _completed_steps(spark: SparkSession, run_dir: str) -> list[int]:
     steps = []
     for name in list_dirs(spark, run_dir):
