@@ -44,7 +44,8 @@ def current_cells(log: DataFrame) -> DataFrame:
 
 
 def scan_cells(log: DataFrame) -> DataFrame:
-    """Current cells in key order, numbered."""
+    """Current cells in key order (binary order, NULL family or qualifier
+    first), numbered."""
     return with_position(current_cells(log), CELL).select("position", *CELL_COLUMNS)
 
 

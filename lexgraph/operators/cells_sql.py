@@ -1,10 +1,14 @@
-"""Reference SQL (DuckDB) for the cell-table operators, over a view ``cell_writes``."""
+"""Reference SQL (DuckDB) for the cell-table operators, over a view ``cell_writes``.
+
+``arg_max_null`` keeps the value of the winning version even when it is NULL:
+a put without a value is still the newest version of its cell.
+"""
 
 CELL_CTES = """
 log AS (SELECT DISTINCT * FROM cell_writes),
 newest AS (
   SELECT table_name, row_key, family, qualifier,
-         arg_max(ts, (ts, seq)) AS ts, arg_max(value, (ts, seq)) AS value
+         arg_max(ts, (ts, seq)) AS ts, arg_max_null(value, (ts, seq)) AS value
   FROM log WHERE op = 'put' GROUP BY table_name, row_key, family, qualifier
 ),
 deletes AS (SELECT table_name, row_key, max(ts) AS deleted_ts FROM log WHERE op = 'delete' GROUP BY table_name, row_key),
@@ -34,7 +38,7 @@ scores AS (
 
 SCAN_CELLS = f"""
 WITH {CELL_CTES}
-SELECT CAST(row_number() OVER (ORDER BY table_name, row_key, family, qualifier) AS BIGINT) AS position,
+SELECT CAST(row_number() OVER (ORDER BY table_name, row_key, family NULLS FIRST, qualifier NULLS FIRST) AS BIGINT) AS position,
        table_name, row_key, family, qualifier, ts, value
 FROM current
 """
@@ -60,13 +64,13 @@ WITH log AS (SELECT DISTINCT * FROM cell_writes WHERE op = 'put'),
 stored AS (
   SELECT table_name, row_key, family, qualifier,
          arg_max(ts, (ts, seq)) AS ts, 0 AS is_change, arg_max(seq, (ts, seq)) AS seq,
-         arg_max(value, (ts, seq)) AS value
+         arg_max_null(value, (ts, seq)) AS value
   FROM log WHERE seq % 2 = 0 GROUP BY ALL
 ),
 changes AS (SELECT table_name, row_key, family, qualifier, ts, 1 AS is_change, seq, value FROM log WHERE seq % 2 = 1),
 both_sides AS (SELECT * FROM stored UNION ALL SELECT * FROM changes)
 SELECT table_name, row_key, family, qualifier,
-       arg_max(ts, (ts, is_change, seq)) AS ts, arg_max(value, (ts, is_change, seq)) AS value
+       arg_max(ts, (ts, is_change, seq)) AS ts, arg_max_null(value, (ts, is_change, seq)) AS value
 FROM both_sides GROUP BY table_name, row_key, family, qualifier
 """
 
