@@ -97,3 +97,22 @@ def inlink_counts(titles: DataFrame, edges: DataFrame) -> DataFrame:
         F.coalesce("n_inlinks", F.lit(0)).cast("bigint").alias("n_inlinks"),
         F.coalesce("n_linking_pages", F.lit(0)).cast("bigint").alias("n_linking_pages"),
     )
+
+
+def dead_link_targets(titles: DataFrame, links: DataFrame) -> DataFrame:
+    """Link targets that name no page, with the links written to each and the
+    pages writing them.  Targets are verbatim, so piped, section and case-variant
+    links of existing pages show up here: the fixable causes of lost rank.
+
+    Links are counted per (src, dst) before the anti-join, so a target written
+    many times by one page travels once."""
+    nodes = titles.select(F.col("title").alias("dst"))
+    per_pair = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    dead = per_pair.join(nodes, "dst", "left_anti")
+    out = dead.groupBy(F.col("dst").alias("target")).agg(
+        F.sum("n").alias("n_links"), F.count(F.lit(1)).alias("n_linking_pages")
+    )
+    return out.select(
+        "target", F.col("n_links").cast("bigint").alias("n_links"),
+        F.col("n_linking_pages").cast("bigint").alias("n_linking_pages"),
+    )

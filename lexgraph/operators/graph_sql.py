@@ -53,3 +53,9 @@ c AS (
 SELECT CAST(row_number() OVER (ORDER BY n_inlinks DESC, title) AS BIGINT) AS position, title, n_inlinks, n_linking_pages
 FROM c
 """
+
+DEAD_LINK_TARGETS = f"""
+WITH {DUMP_CTES}
+SELECT dst AS target, CAST(count(*) AS BIGINT) AS n_links, CAST(count(DISTINCT src) AS BIGINT) AS n_linking_pages
+FROM links WHERE dst NOT IN (SELECT title FROM titles) GROUP BY dst
+"""

@@ -104,3 +104,23 @@ def approx_distinct_words_per_file(pages: DataFrame, rsd: float = 0.01) -> DataF
     words = F.explode(F.array_distinct(F.regexp_extract_all("index_text", F.lit(r"[A-Za-z]+"), 0)))
     pairs = pages.select("file", words.alias("word"))
     return pairs.groupBy("file").agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words"))
+
+
+def index_shard_sizes(postings: DataFrame) -> DataFrame:
+    """Per alphabetical volume of the text export: its words (lines), postings
+    and bytes.  A line is the word, a tab, each title followed by '#', and a
+    newline, so its UTF-8 size is computed from the postings without building
+    a single title list."""
+    per_word = postings.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_postings"),
+        F.sum(F.octet_length("title") + F.lit(1)).alias("title_bytes"),
+    )
+    line_bytes = F.octet_length("word") + F.lit(2) + F.col("title_bytes")
+    per_shard = per_word.groupBy(shard_of("word").alias("shard")).agg(
+        F.count(F.lit(1)).alias("n_words"),
+        F.sum("n_postings").alias("n_postings"),
+        F.sum(line_bytes).alias("n_bytes"),
+    )
+    return per_shard.select(
+        "shard", *[F.col(c).cast("bigint").alias(c) for c in ("n_words", "n_postings", "n_bytes")]
+    )

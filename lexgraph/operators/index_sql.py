@@ -73,3 +73,16 @@ occ AS (
 )
 SELECT word, title, list_sort(list(DISTINCT coalesce(off, 0))) AS offsets FROM occ GROUP BY word, title
 """
+
+INDEX_SHARD_SIZES = f"""
+WITH {DUMP_CTES},
+lines AS (
+  SELECT CASE WHEN lower(substr(word, 1, 1)) BETWEEN 'a' AND 'g' THEN 0 ELSE 1 END AS shard,
+         count(*) AS n_postings,
+         octet_length(encode(word || chr(9) || array_to_string(list_sort(list(title)), '#') || '#' || chr(10))) AS n_bytes
+  FROM postings GROUP BY word
+)
+SELECT CAST(shard AS INTEGER) AS shard, CAST(count(*) AS BIGINT) AS n_words,
+       CAST(sum(n_postings) AS BIGINT) AS n_postings, CAST(sum(n_bytes) AS BIGINT) AS n_bytes
+FROM lines GROUP BY shard
+"""

@@ -97,6 +97,10 @@ def order_terms(spark: SparkSession, root: str) -> DataFrame:
     return index.order_terms(index.inverted_index(_postings(spark, root)))
 
 
+def index_shard_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return index.index_shard_sizes(_postings(spark, root))
+
+
 def shard_terms(spark: SparkSession, root: str) -> DataFrame:
     return index.shard_terms(index.inverted_index(_postings(spark, root)))
 
@@ -166,6 +170,12 @@ def link_health(spark: SparkSession, root: str) -> DataFrame:
     return graph.link_health(corpus.page_titles(pages), links)
 
 
+def dead_link_targets(spark: SparkSession, root: str) -> DataFrame:
+    pages = _pages(spark, root)
+    links = corpus.extract_links(corpus.link_records(corpus.page_records(pages)))
+    return graph.dead_link_targets(corpus.page_titles(pages), links)
+
+
 def inlink_counts(spark: SparkSession, root: str) -> DataFrame:
     titles, edges = _graph(spark, root)
     counts = graph.inlink_counts(titles, edges)

@@ -1,4 +1,5 @@
-"""Queries without reference SQL, checked over $TEST_DATA_DIR/sf0.001 against
+"""Queries without reference SQL, checked over $TEST_DATA_DIR/sf0.001 (and the
+small odd-rows copy in $TEST_DATA_DIR/odd, where present) against
 exact computations: estimates within their error bounds, derived reports
 against brute force, exports by round trip."""
 
@@ -16,9 +17,12 @@ from lexgraph.sources.lines import read_table
 from lexgraph.streaming import jobs as streams
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sf_dir(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} does not exist")
+    return path
 
 
 @pytest.fixture(scope="module")

@@ -39,6 +39,18 @@ def test_index_text_files(dump, tmp_path):
         assert len(files) == 1
         on_disk[shard] = files[0].read_text(encoding="utf-8").splitlines()
     assert on_disk == {0: shard0, 1: shard1}
+    sizes = {r["shard"]: (r["n_words"], r["n_postings"], r["n_bytes"]) for r in index.index_shard_sizes(
+        index.build_postings(records)).collect()}
+    for shard, want in ((0, shard0), (1, shard1)):
+        n_bytes = sum(f.stat().st_size for f in (tmp_path / "text" / f"shard={shard}").glob("part-*"))
+        n_postings = sum(line.count("#") for line in want)
+        assert sizes[shard] == (len(want), n_postings, n_bytes)
+
+
+def test_dead_link_targets(dump):
+    _, records, titles, _ = dump
+    dead = graph.dead_link_targets(titles, corpus.extract_links(corpus.link_records(records))).collect()
+    assert sorted(map(tuple, dead)) == [("A|x", 1, 1), ("Nope", 1, 1)]
 
 
 def test_edges_and_degrees(spark, dump):
