@@ -82,6 +82,13 @@ def extract_links(records: DataFrame, text_col: str = "body") -> DataFrame:
     return records.select(F.col("title").alias("src"), links.alias("dst"))
 
 
+def link_lists(records: DataFrame, text_col: str = "body") -> DataFrame:
+    """(title, targets): every record with the verbatim targets of its links, in
+    order, [] without links.  The compact form of the link graph's input: it
+    keeps every title and every link but none of the page text."""
+    return records.select("title", F.regexp_extract_all(F.col(text_col), F.lit(LINK), 1).alias("targets"))
+
+
 def pages_per_file(lines: DataFrame) -> DataFrame:
     """Titled page elements per dump file, 0 for files that yield none."""
     return lines.groupBy("file").agg(F.sum(_titled_pages(F.col("line"))).cast("bigint").alias("n_pages"))

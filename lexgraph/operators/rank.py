@@ -18,8 +18,9 @@ pages are combined map-side before the shuffle), and a co-partitioned left join
 back onto the state.  Edges and every step's state are written as bucketed
 tables in the shared folder: that cuts the lineage, keeps the hash
 partitioning visible to the planner, survives lost executors and lets an
-interrupted run resume.  D_i and the L1 change are two scalars read from the
-written state.
+interrupted run resume.  D_i and the L1 change are two scalars observed while
+each step is written; a stored step keeps rank and prev, so a resumed run
+rebuilds the trace of its completed steps from the tables.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -106,6 +107,8 @@ def step(weights: DataFrame, state: DataFrame, base: float, damping: float = DAM
 
 
 def _stats(state: DataFrame) -> tuple[float, float]:
+    """(L1 change, dangling mass) of a stored state: sum |rank - prev| and the
+    summed rank of nodes without out-links."""
     row = state.agg(
         F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.lit(0.0)).alias("delta"),
         F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("mass"),
@@ -113,6 +116,15 @@ def _stats(state: DataFrame) -> tuple[float, float]:
     return float(row["delta"]), float(row["mass"])
 
 
+def _step_trace(state: DataFrame) -> DataFrame:
+    """The trace row of a stored step: its L1 change, and the dangling mass it
+    spread, which is the summed ``prev`` of nodes without out-links."""
+    return state.agg(
+        F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.lit(0.0)).alias("l1_delta"),
+        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("prev"))), F.lit(0.0)).alias("dangling_mass"),
+    )
+
+
 def _table_name(run_dir: str, part: str) -> str:
     digest = hashlib.sha1(run_dir.encode()).hexdigest()[:12]
     return f"pagerank_{digest}_{part}"
@@ -173,31 +185,41 @@ def pagerank(
         nodes = _save_bucketed(s, _table_name(run_dir, "nodes"), nodes_path, "title", p)
         spark.createDataFrame([(p,)], "buckets int").write.mode("overwrite").parquet(f"{run_dir}/graph/buckets")
     n = nodes.count()
-    done = _completed_steps(spark, run_dir)
-    start = max(done) if done else 0
+    done = sorted(_completed_steps(spark, run_dir))
+    start = done[-1] if done else 0
+    trace: list[tuple[int, float, float]] = []
     if start:
-        state = _open_bucketed(
-            spark, _table_name(run_dir, f"step{start}"), f"{run_dir}/step={start}", "title", p, _STATE_SCHEMA
-        )
-        trace = [
-            (r["iteration"], r["l1_delta"], r["dangling_mass"])
-            for r in spark.read.parquet(f"{run_dir}/trace").where(F.col("iteration") <= start).collect()
+        # Each stored step holds rank and prev, so its trace row is rebuilt
+        # from the table itself; nothing else needs to survive a restart.
+        stored = [
+            _open_bucketed(spark, _table_name(run_dir, f"step{k}"), f"{run_dir}/step={k}", "title", p, _STATE_SCHEMA)
+            for k in range(1, start + 1)
         ]
+        rows = [_step_trace(t).select(F.lit(k).alias("iteration"), "*") for k, t in enumerate(stored, 1)]
+        union = rows[0]
+        for r in rows[1:]:
+            union = union.unionByName(r)
+        trace = [(r["iteration"], r["l1_delta"], r["dangling_mass"]) for r in union.collect()]
+        state = stored[-1]
     else:
-        state, trace = nodes, []
+        state = nodes
     _, mass = _stats(state)
     last = iterations if stop_after is None else min(iterations, stop_after)
     for i in range(start, last):
         base = damping * mass / n + (1.0 - damping)
-        state = _save_bucketed(
-            step(weights, state, base, damping), _table_name(run_dir, f"step{i + 1}"), f"{run_dir}/step={i + 1}", "title", p
+        # The step's L1 change and its own dangling mass are gathered while
+        # the step is written: no second pass over the state.
+        seen = Observation(f"pagerank-step-{i + 1}")
+        stepped = step(weights, state, base, damping).observe(
+            seen,
+            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
+            F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("mass"),
         )
-        delta, new_mass = _stats(state)
-        row = (i + 1, delta, mass)
-        trace.append(row)
-        mass = new_mass
-        spark.createDataFrame([row], TRACE_SCHEMA).write.mode("overwrite").parquet(f"{run_dir}/trace/step={i + 1}")
-    trace_df = spark.createDataFrame(sorted(set(trace)), TRACE_SCHEMA)
+        state = _save_bucketed(stepped, _table_name(run_dir, f"step{i + 1}"), f"{run_dir}/step={i + 1}", "title", p)
+        got = seen.get
+        trace.append((i + 1, float(got["delta"] or 0.0), mass))
+        mass = float(got["mass"] or 0.0)
+    trace_df = spark.createDataFrame(sorted(trace), TRACE_SCHEMA)
     return RankRun(state.select("title", "rank"), trace_df, n, max(start, last))
 
 

@@ -18,7 +18,7 @@ from lexgraph.functions.text import rank_text, shard_of, titles_cell
 from lexgraph.operators import cells as cell_ops
 from lexgraph.operators import corpus, graph, index, rank, search
 from lexgraph.plans.sinks import publish_table, write_index_text, write_ranks_text
-from lexgraph.session import path_exists
+from lexgraph.session import path_exists, shared_dir
 from lexgraph.sources import exports
 
 log = logging.getLogger(__name__)
@@ -48,11 +48,17 @@ def build_index_job(lines: DataFrame, out_dir: str, table: str = "inverted_index
 
 
 def rank_graph_of(lines: DataFrame):
-    """(titles, edges) of the link graph of dump lines."""
-    pages = corpus.extract_pages(lines)
-    records = corpus.page_records(pages)
-    titles = corpus.page_titles(pages)
-    links = corpus.extract_links(corpus.link_records(records))
+    """(titles, edges) of the link graph of dump lines.
+
+    The dump is parsed once: each distinct (title, body) record is reduced to
+    its title and link targets, and that compact table, which holds no page
+    text, is checkpointed in the shared folder.  Titles, links and everything
+    built on them then read the checkpoint instead of parsing the dump again."""
+    shared_dir(lines.sparkSession)
+    records = corpus.link_records(corpus.page_records(corpus.extract_pages(lines)))
+    compact = corpus.link_lists(records).checkpoint()
+    titles = compact.select("title").distinct()
+    links = compact.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
     return titles, graph.resolve_links(links, titles)
 
 
