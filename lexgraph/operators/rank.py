@@ -26,6 +26,7 @@ rebuilds the trace of its completed steps from the tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -138,16 +139,18 @@ def _save_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int)
     would report unknown partitioning and force a shuffle every step."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
 def _open_bucketed(spark: SparkSession, name: str, path: str, key: str, buckets: int, schema: str) -> DataFrame:
-    """Register an existing bucketed table folder under ``name`` (after a restart)."""
-    if not spark.catalog.tableExists(name):
-        spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
-        )
+    """Register an existing bucketed table folder under ``name`` (after a
+    restart).  The table is external: dropping an earlier registration of the
+    name leaves every folder in place."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
     return spark.table(name)
 
 
@@ -174,25 +177,30 @@ def pagerank(
     spark = titles.sparkSession
     p = _partitions(spark, partitions)
     run_dir = run_dir or new_run_dir(spark, "pagerank")
-    weights_path, nodes_path = f"{run_dir}/graph/weights", f"{run_dir}/graph/nodes"
-    if path_exists(spark, f"{nodes_path}/_SUCCESS"):
-        p = _bucket_count(spark, run_dir, p)
-        weights = _open_bucketed(spark, _table_name(run_dir, "weights"), weights_path, "src", p, _WEIGHTS_SCHEMA)
-        nodes = _open_bucketed(spark, _table_name(run_dir, "nodes"), nodes_path, "title", p, _STATE_SCHEMA)
+    # Every write goes to a fresh attempt folder and nothing is overwritten: an
+    # attempt counts once it holds _SUCCESS, and a partial one is ignored.
+    graph_dir = _complete_attempt(spark, f"{run_dir}/graph", ("weights", "nodes", "buckets"))
+    if graph_dir:
+        p = int(spark.read.parquet(f"{graph_dir}/buckets").first()["buckets"])
+        weights = _open_bucketed(spark, _table_name(run_dir, "weights"), f"{graph_dir}/weights", "src", p, _WEIGHTS_SCHEMA)
+        nodes = _open_bucketed(spark, _table_name(run_dir, "nodes"), f"{graph_dir}/nodes", "title", p, _STATE_SCHEMA)
     else:
+        graph_dir = _new_attempt(f"{run_dir}/graph")
         w, s = rank_graph(titles, edges, p)
-        weights = _save_bucketed(w, _table_name(run_dir, "weights"), weights_path, "src", p)
-        nodes = _save_bucketed(s, _table_name(run_dir, "nodes"), nodes_path, "title", p)
-        spark.createDataFrame([(p,)], "buckets int").write.mode("overwrite").parquet(f"{run_dir}/graph/buckets")
+        weights = _save_bucketed(w, _table_name(run_dir, "weights"), f"{graph_dir}/weights", "src", p)
+        nodes = _save_bucketed(s, _table_name(run_dir, "nodes"), f"{graph_dir}/nodes", "title", p)
+        spark.createDataFrame([(p,)], "buckets int").write.parquet(f"{graph_dir}/buckets")
     n = nodes.count()
-    done = sorted(_completed_steps(spark, run_dir))
-    start = done[-1] if done else 0
+    done_at = _completed_steps(spark, run_dir)
+    start = 0
+    while start + 1 in done_at:
+        start += 1
     trace: list[tuple[int, float, float]] = []
     if start:
         # Each stored step holds rank and prev, so its trace row is rebuilt
         # from the table itself; nothing else needs to survive a restart.
         stored = [
-            _open_bucketed(spark, _table_name(run_dir, f"step{k}"), f"{run_dir}/step={k}", "title", p, _STATE_SCHEMA)
+            _open_bucketed(spark, _table_name(run_dir, f"step{k}"), done_at[k], "title", p, _STATE_SCHEMA)
             for k in range(1, start + 1)
         ]
         rows = [_step_trace(t).select(F.lit(k).alias("iteration"), "*") for k, t in enumerate(stored, 1)]
@@ -215,7 +223,9 @@ def pagerank(
             F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
             F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("mass"),
         )
-        state = _save_bucketed(stepped, _table_name(run_dir, f"step{i + 1}"), f"{run_dir}/step={i + 1}", "title", p)
+        state = _save_bucketed(
+            stepped, _table_name(run_dir, f"step{i + 1}"), _new_attempt(f"{run_dir}/step={i + 1}"), "title", p
+        )
         got = seen.get
         trace.append((i + 1, float(got["delta"] or 0.0), mass))
         mass = float(got["mass"] or 0.0)
@@ -223,18 +233,29 @@ def pagerank(
     return RankRun(state.select("title", "rank"), trace_df, n, max(start, last))
 
 
-def _bucket_count(spark: SparkSession, run_dir: str, default: int) -> int:
-    path = f"{run_dir}/graph/buckets"
-    if not path_exists(spark, path):
-        return default
-    return int(spark.read.parquet(path).first()["buckets"])
+def _new_attempt(folder: str) -> str:
+    return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def _complete_attempt(spark: SparkSession, folder: str, parts: tuple[str, ...] = ()) -> str | None:
+    """An attempt folder under ``folder`` that holds _SUCCESS (or, with
+    ``parts``, whose named sub-folders all do), if any."""
+    for name in sorted(list_dirs(spark, folder)):
+        attempt = f"{folder}/{name}"
+        markers = [f"{attempt}/{part}/_SUCCESS" for part in parts] or [f"{attempt}/_SUCCESS"]
+        if name.startswith("attempt=") and all(path_exists(spark, m) for m in markers):
+            return attempt
+    return None
 
 
-def _completed_steps(spark: SparkSession, run_dir: str) -> list[int]:
-    steps = []
+def _completed_steps(spark: SparkSession, run_dir: str) -> dict[int, str]:
+    """Completed step number -> the folder of its complete attempt."""
+    steps = {}
     for name in list_dirs(spark, run_dir):
-        if name.startswith("step=") and path_exists(spark, f"{run_dir}/{name}/_SUCCESS"):
-            steps.append(int(name.split("=", 1)[1]))
+        if name.startswith("step="):
+            attempt = _complete_attempt(spark, f"{run_dir}/{name}")
+            if attempt:
+                steps[int(name.split("=", 1)[1])] = attempt
     return steps
 
 

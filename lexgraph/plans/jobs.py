@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lexgraph.functions.text import rank_text, shard_of, titles_cell
 from lexgraph.operators import cells as cell_ops
 from lexgraph.operators import corpus, graph, index, rank, search
-from lexgraph.plans.sinks import publish_table, write_index_text, write_ranks_text
+from lexgraph.plans.sinks import point_table, publish_table, write_index_text, write_ranks_text
 from lexgraph.session import path_exists, shared_dir
 from lexgraph.sources import exports
 
@@ -43,7 +43,7 @@ def build_index_job(lines: DataFrame, out_dir: str, table: str = "inverted_index
     idx = build_index(lines).checkpoint()
     published = publish_table(idx, table, f"{out_dir}/table")
     write_index_text(published, f"{out_dir}/text")
-    corpus.pages_per_file(lines).write.mode("overwrite").parquet(f"{out_dir}/pages_per_file")
+    corpus.pages_per_file(lines).write.parquet(f"{out_dir}/pages_per_file")
     return published
 
 
@@ -75,6 +75,9 @@ def rank_pages_job(lines: DataFrame, out_dir: str, run_dir: str | None = None, s
     if run.steps < rank.ITERATIONS:
         return run.ranks
     ranks = run.ranks
+    if path_exists(lines.sparkSession, f"{out_dir}/trace/_SUCCESS"):
+        # A rerun of a completed run: its exports are already written.
+        return ranks
     write_ranks_text(ranks, f"{out_dir}/text")
     summary = rank.rank_summary(ranks).first()
     report = {
@@ -84,10 +87,8 @@ def rank_pages_job(lines: DataFrame, out_dir: str, run_dir: str | None = None, s
     }
     log.info("ranking run: %s", json.dumps(report))
     spark = lines.sparkSession
-    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{out_dir}/report"
-    )
-    run.trace.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/trace")
+    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(f"{out_dir}/report")
+    run.trace.coalesce(1).write.parquet(f"{out_dir}/trace")
     return ranks
 
 
@@ -181,14 +182,12 @@ def refresh_serving_from_dump(lines: DataFrame, database: str, location: str, ru
     links = corpus.extract_links(corpus.link_records(records))
     run = rank.pagerank(titles, graph.resolve_links(links, titles))
     ranks = run.ranks.select("title", rank_text("rank").alias("rank_text"))
-    index_cells(postings).write.mode("overwrite").parquet(f"{run_dir}/{INDEX_TABLE}")
-    rank_cells(ranks).write.mode("overwrite").parquet(f"{run_dir}/{RANK_TABLE}")
+    index_cells(postings).write.parquet(f"{run_dir}/{INDEX_TABLE}")
+    rank_cells(ranks).write.parquet(f"{run_dir}/{RANK_TABLE}")
     if not (path_exists(spark, f"{run_dir}/{INDEX_TABLE}/_SUCCESS") and path_exists(spark, f"{run_dir}/{RANK_TABLE}/_SUCCESS")):
         raise RuntimeError("serving tables were not both built; the published tables are unchanged")
     ensure_database(spark, database, location)
     out = []
     for table in (RANK_TABLE, INDEX_TABLE):
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        spark.catalog.createTable(f"{database}.{table}", path=f"{run_dir}/{table}", source="parquet")
-        out.append(_serving_cells(table, spark.table(f"{database}.{table}")))
+        out.append(_serving_cells(table, point_table(spark, f"{database}.{table}", f"{run_dir}/{table}")))
     return out[0].unionByName(out[1])

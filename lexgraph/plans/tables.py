@@ -378,7 +378,7 @@ def upsert_cells(spark: SparkSession, root: str) -> DataFrame:
     changes = log.where((F.col("op") == "put") & (F.col("seq") % 2 == 1))
     merged = cell_ops.upsert_cells(stored, changes)
     path = f"{new_run_dir(spark, 'cells')}/snapshot"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
