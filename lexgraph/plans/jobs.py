@@ -40,8 +40,9 @@ def build_index_job(lines: DataFrame, out_dir: str, table: str = "inverted_index
     """Build the inverted index from dump lines, publish it as ``table`` (stored
     under ``out_dir/table``), write the two text shards to ``out_dir/text`` and
     the page count per dump file to ``out_dir/pages_per_file``."""
-    idx = build_index(lines).checkpoint()
-    published = publish_table(idx, table, f"{out_dir}/table")
+    # The published table is the one written copy of the index; the text
+    # export reads it back instead of recomputing the index.
+    published = publish_table(build_index(lines), table, f"{out_dir}/table")
     write_index_text(published, f"{out_dir}/text")
     corpus.pages_per_file(lines).write.parquet(f"{out_dir}/pages_per_file")
     return published
