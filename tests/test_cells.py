@@ -1,4 +1,6 @@
-"""Versioned cell tables: current state, typed views, merges, deletes and lookups."""
+"""Versioned cell tables: current state, typed views, merges, deletes and lookups.
+
+Every student name, row key and grade here is made up for the tests."""
 
 from lexgraph.operators import cells
 
@@ -20,7 +22,6 @@ def _delete(key, ts, seq, table="grades_math"):
 
 
 def test_newest_surviving_version(spark):
-    # Names and grades are made up for the test.
     log = _log(spark, [
         _put("m1", "math", 10, "70", 1),
         _put("m1", "math", 30, "90", 2),

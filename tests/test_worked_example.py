@@ -94,6 +94,8 @@ def test_search(spark, dump, query, hits):
 def test_scores(spark):
     from lexgraph.operators import cells
 
+    # Student names and grades are made up for the test.
+
     math = spark.createDataFrame(
         [("r1", 90, "Ann"), ("r2", 70, "Bo"), ("r3", 50, "Cy"), ("r4", 60, "Di")], "rowkey string, math int, name string"
     )
