@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
 from lexgraph.llm.near_duplicates import near_duplicates
+from lexgraph.llm.sharding import into_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +36,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and which one of each group to keep."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes."""
+    dealt = into_shards(_table(spark, folder, "documents"), 16)
+    return dealt.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def boilerplate_free_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that many sites share."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return without_boilerplate(docs).select("doc_id", "removed_lines", "text")
