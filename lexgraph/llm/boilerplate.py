@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MIN_SITES = 10
 MARGIN = 0.2  # of the threshold: more than six standard errors of the sketch
 SKETCH_BITS = 10
+SALTS = 32
 
 
 def _key(line: Column) -> Column:
@@ -59,9 +60,12 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     source count as one site.  Repeated rows are cleaned alike.
     """
     found = widespread_lines(docs, min_sites).checkpoint()
+    # A common line is dealt over several tasks, each with its own copy of the small table.
+    salted = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dropped = (
         _lines(docs)
-        .join(found, "key")
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+        .join(salted, ["key", "salt"])
         .filter("doc_id > keeper")
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("__dropped"))

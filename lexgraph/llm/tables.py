@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexgraph.llm import toxicity
 from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
 from lexgraph.llm.near_duplicates import near_duplicates
 from lexgraph.llm.sharding import into_shards
+from lexgraph.llm.training import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,12 @@ def boilerplate_free_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that many sites share."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return without_boilerplate(docs).select("doc_id", "removed_lines", "text")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(3) == 1
+    model = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = toxicity.with_toxicity(docs, model, "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
