@@ -6,6 +6,8 @@ with long texts and lists condensed to digests that are easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ from lexgraph.llm import toxicity
 from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
 from lexgraph.llm.near_duplicates import near_duplicates
+from lexgraph.llm.pieces import with_decoded, with_pieces
 from lexgraph.llm.sharding import into_shards
 from lexgraph.llm.training import fold
 
+PIECE_MODEL = "piece_bpe_32k.model"  # a file of the folder that TOKENIZER_DIR names
+TOXIC = 0.7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -66,4 +72,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(3) == 1
     model = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out))
     scored = toxicity.with_toxicity(docs, model, "score")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """The best segmentations of every document, and whether decoding gives back its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    coded = with_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    coded = coded.select("doc_id", "text", "pieces.*")
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return with_decoded(coded, model, "ids").withColumn("exact", exact).drop("text", "decoded")
