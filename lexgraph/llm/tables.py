@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexgraph.llm import toxicity
+from lexgraph.llm import fingerprints, line_quality, toxicity
 from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
 from lexgraph.llm.near_duplicates import near_duplicates
@@ -82,3 +82,32 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     coded = coded.select("doc_id", "text", "pieces.*")
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return with_decoded(coded, model, "ids").withColumn("exact", exact).drop("text", "decoded")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(5) == 0
+    model = line_quality.fit(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = line_quality.with_quality(docs, model, "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they are.
+
+    For every twentieth id, ``n_near`` counts the documents with nearly the same fingerprint.
+    """
+    marked = fingerprints.with_neighbours(_table(spark, folder, "documents")).checkpoint()
+    near = fingerprints.count_near(marked.filter("doc_id % 20 = 0"), marked)
+    asked = F.when(F.col("doc_id") % 20 == 0, F.col("n_near"))
+    return marked.join(near, ["high", "low"], "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.hexadecimal("high", "low").alias("fingerprint"),
+        fingerprints.hexadecimal("edited_high", "edited_low").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+        asked.alias("n_near"),
+    )

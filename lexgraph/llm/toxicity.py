@@ -121,17 +121,18 @@ def _chosen(features: DataFrame, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return x, labels, repeats, np.array(gaps)
 
 
-def _minimise(x: np.ndarray, y: np.ndarray, n: np.ndarray, gaps: np.ndarray, steps: int = 300) -> np.ndarray:
+def _minimise(x: np.ndarray, y: np.ndarray, n: np.ndarray, gaps: np.ndarray, steps: int = 200) -> np.ndarray:
     """Weights and bias by gradient descent on the log loss, a ridge and the squared score
     gaps between twins."""
     toxic = (n * y).sum()
     at = np.r_[np.zeros(x.shape[1]), np.log(toxic / (n.sum() - toxic))]
     first, second = np.zeros(len(at)), np.zeros(len(at))
     for step in range(1, steps + 1):
-        error = n * (1 / (1 + np.exp(-(x @ at[:-1] + at[-1]))) - y) / toxic
-        slope = np.r_[x.T @ error + RIDGE * at[:-1], error.sum()]
+        weights = at[:-1].astype(np.float32)
+        error = n * (1 / (1 + np.exp(-(x @ weights + at[-1]))) - y) / toxic
+        slope = np.r_[error.astype(np.float32) @ x + RIDGE * at[:-1], error.sum()]
         if len(gaps):
-            slope[:-1] += FAIRNESS * gaps.T @ (gaps @ at[:-1]) / len(gaps)
+            slope[:-1] += FAIRNESS * (gaps @ weights) @ gaps / len(gaps)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         at = at - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return at
