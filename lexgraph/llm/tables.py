@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexgraph.llm import fingerprints, line_quality, toxicity
+from lexgraph.llm import fingerprints, language_model, line_quality, toxicity
 from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
 from lexgraph.llm.near_duplicates import near_duplicates
@@ -111,3 +111,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "near_next",
         asked.alias("n_near"),
     )
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, learnt from six sevenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(7) == 2
+    model = language_model.fit(docs.filter(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
