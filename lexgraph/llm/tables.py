@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexgraph.llm import fingerprints, language_model, line_quality, toxicity
 from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
+from lexgraph.llm.html_text import with_visible_text
 from lexgraph.llm.near_duplicates import near_duplicates
 from lexgraph.llm.pieces import with_decoded, with_pieces
 from lexgraph.llm.sharding import into_shards
@@ -127,3 +128,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return with_visible_text(_table(spark, folder, "pages")).select("page_id", "url", "text")
