@@ -19,8 +19,9 @@ from lexgraph.operators.corpus import tokenize, word_offsets
 def build_postings(records: DataFrame) -> DataFrame:
     """Distinct (word, title) pairs: the word occurs in some record of the title.
 
-    Each record's words are de-duplicated before the explode; records arrive
-    partitioned by title, so the final distinct needs no shuffle."""
+    Records may repeat, so pages can be given as they are parsed.  Each record's
+    words are de-duplicated before the explode, and only words and titles are
+    shuffled, never page text."""
     words = F.explode(F.array_distinct(F.regexp_extract_all("index_text", F.lit(r"[A-Za-z]+"), 0)))
     return records.select(words.alias("word"), "title").distinct()
 
@@ -35,15 +36,15 @@ def document_frequency(postings: DataFrame) -> DataFrame:
     return postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
 
 
-def shard_terms(index: DataFrame) -> DataFrame:
-    """Each index word with its alphabetical volume and its list length."""
-    return index.select("word", shard_of("word").alias("shard"), F.size("titles").cast("bigint").alias("n_titles"))
+def shard_terms(postings: DataFrame) -> DataFrame:
+    """Each index word with its alphabetical volume and the number of its titles."""
+    return document_frequency(postings).select("word", shard_of("word").alias("shard"), F.col("df").alias("n_titles"))
 
 
-def order_terms(index: DataFrame) -> DataFrame:
+def order_terms(postings: DataFrame) -> DataFrame:
     """Index words in dictionary order (upper case first among case variants),
     numbered over the whole index."""
-    counted = index.select("word", F.size("titles").cast("bigint").alias("n_titles"))
+    counted = document_frequency(postings).withColumnRenamed("df", "n_titles")
     return with_position(counted, term_order("word")).select("position", "word", "n_titles")
 
 

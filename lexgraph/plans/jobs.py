@@ -30,8 +30,7 @@ SERVING_COLUMNS = ["table_name", "row_key", "qualifier", "value"]
 
 def build_index(lines: DataFrame) -> DataFrame:
     """(word, titles, shard) from dump lines."""
-    pages = corpus.extract_pages(lines)
-    postings = index.build_postings(corpus.page_records(pages))
+    postings = index.build_postings(corpus.extract_pages(lines))
     inv = index.inverted_index(postings)
     return inv.select("word", "titles", shard_of("word").alias("shard"))
 
@@ -56,7 +55,7 @@ def rank_graph_of(lines: DataFrame):
     text, is checkpointed in the shared folder.  Titles, links and everything
     built on them then read the checkpoint instead of parsing the dump again."""
     shared_dir(lines.sparkSession)
-    records = corpus.link_records(corpus.page_records(corpus.extract_pages(lines)))
+    records = corpus.link_records(corpus.extract_pages(lines))
     compact = corpus.link_lists(records).checkpoint()
     titles = compact.select("title").distinct()
     links = compact.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))

@@ -42,7 +42,7 @@ def _text_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
-    return index.build_postings(_records(spark, root))
+    return index.build_postings(corpus.extract_pages(_lines(spark, root)))
 
 
 def _graph(spark: SparkSession, root: str):
@@ -94,7 +94,7 @@ def inverted_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_terms(spark: SparkSession, root: str) -> DataFrame:
-    return index.order_terms(index.inverted_index(_postings(spark, root)))
+    return index.order_terms(_postings(spark, root))
 
 
 def index_shard_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +102,7 @@ def index_shard_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_terms(spark: SparkSession, root: str) -> DataFrame:
-    return index.shard_terms(index.inverted_index(_postings(spark, root)))
+    return index.shard_terms(_postings(spark, root))
 
 
 def write_index_text(spark: SparkSession, root: str) -> DataFrame:

@@ -42,3 +42,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def complete_attempts(spark: SparkSession, path: str) -> list[str]:
+    """The attempt folders of ``path`` whose write ended well, in order of their names."""
+    attempts = (f"{path}/{name}" for name in sorted(list_dirs(spark, path)) if name.startswith("attempt="))
+    return [attempt for attempt in attempts if path_exists(spark, f"{attempt}/_SUCCESS")]

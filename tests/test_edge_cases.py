@@ -189,7 +189,7 @@ def test_offsets_count_code_points(spark):
 def test_term_order_and_shards(spark, tmp_path):
     words = ["zoo", "Zoo", "apple", "Apple", "APPLE", "ant", "hat", "Go"]
     idx = spark.createDataFrame([(w, ["T"]) for w in words], "word string, titles array<string>")
-    ordered = [r["word"] for r in index.order_terms(idx).orderBy("position").collect()]
+    ordered = [r["word"] for r in index.order_terms(idx.select("word", F.explode("titles").alias("title"))).orderBy("position").collect()]
     assert ordered == ["ant", "APPLE", "Apple", "apple", "Go", "hat", "Zoo", "zoo"]
     lines = sinks.write_index_text(idx, str(tmp_path / "idx")).collect()
     by_shard = {}
