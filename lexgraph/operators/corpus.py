@@ -82,11 +82,24 @@ def extract_links(records: DataFrame, text_col: str = "body") -> DataFrame:
     return records.select(F.col("title").alias("src"), links.alias("dst"))
 
 
-def link_lists(records: DataFrame, text_col: str = "body") -> DataFrame:
-    """(title, targets): every record with the verbatim targets of its links, in
-    order, [] without links.  The compact form of the link graph's input: it
-    keeps every title and every link but none of the page text."""
-    return records.select("title", F.regexp_extract_all(F.col(text_col), F.lit(LINK), 1).alias("targets"))
+def page_contents(pages: DataFrame) -> DataFrame:
+    """(title, words, body_digest, targets): what the index and the link graph need of
+    every page, without its text.
+
+    words are the distinct words of the index text; targets the verbatim targets of the
+    body's links, in order and with repeats.  The digest tells records of one title apart."""
+    return pages.select(
+        "title",
+        F.array_distinct(F.regexp_extract_all("index_text", F.lit(WORD), 0)).alias("words"),
+        F.sha2("body", 256).alias("body_digest"),
+        F.regexp_extract_all("body", F.lit(LINK), 1).alias("targets"),
+    )
+
+
+def content_links(contents: DataFrame) -> DataFrame:
+    """One row per link (src, dst), each distinct record of a title counted once."""
+    records = contents.select("title", "body_digest", "targets").distinct()
+    return records.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
 
 
 def pages_per_file(lines: DataFrame) -> DataFrame:

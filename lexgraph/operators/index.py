@@ -22,8 +22,21 @@ def build_postings(records: DataFrame) -> DataFrame:
     Records may repeat, so pages can be given as they are parsed.  Each record's
     words are de-duplicated before the explode, and only words and titles are
     shuffled, never page text."""
-    words = F.explode(F.array_distinct(F.regexp_extract_all("index_text", F.lit(r"[A-Za-z]+"), 0)))
-    return records.select(words.alias("word"), "title").distinct()
+    words = F.array_distinct(F.regexp_extract_all("index_text", F.lit(r"[A-Za-z]+"), 0))
+    return postings_of(records.select("title", words.alias("words")))
+
+
+def postings_of(contents: DataFrame) -> DataFrame:
+    """Distinct (word, title) pairs from the word list of every page."""
+    return contents.select(F.explode("words").alias("word"), "title").distinct()
+
+
+def updated_postings(stored: DataFrame, changed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored postings with those of the ``changed`` titles replaced by ``fresh`` ones.
+
+    A changed title without fresh postings leaves the index; other titles keep theirs."""
+    kept = stored.join(changed.select("title"), "title", "left_anti")
+    return kept.select("word", "title").unionByName(fresh.select("word", "title")).distinct()
 
 
 def inverted_index(postings: DataFrame) -> DataFrame:

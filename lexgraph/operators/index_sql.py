@@ -1,6 +1,8 @@
-"""Reference SQL (DuckDB) for the index operators, over a view ``wiki_dump``."""
+"""Reference SQL (DuckDB) for the index operators, over views ``wiki_dump``
+and ``index_lines``."""
 
 from lexgraph.operators.corpus_sql import DUMP_CTES
+from lexgraph.sources.exports_sql import INDEX_CTES
 
 BUILD_POSTINGS = f"WITH {DUMP_CTES} SELECT word, title FROM postings"
 
@@ -86,3 +88,14 @@ SELECT CAST(shard AS INTEGER) AS shard, CAST(count(*) AS BIGINT) AS n_words,
        CAST(sum(n_postings) AS BIGINT) AS n_postings, CAST(sum(n_bytes) AS BIGINT) AS n_bytes
 FROM lines GROUP BY shard
 """
+
+UPDATE_INDEX_JOB = f"""
+WITH {DUMP_CTES}, {INDEX_CTES},
+updated AS (
+  SELECT word, title FROM postings
+  UNION SELECT word, title FROM index_postings WHERE title NOT IN (SELECT title FROM titles)
+)
+SELECT word, list_sort(list(title)) AS titles,
+       CAST(CASE WHEN lower(substr(word, 1, 1)) BETWEEN 'a' AND 'g' THEN 0 ELSE 1 END AS INTEGER) AS shard
+FROM updated GROUP BY word
+"""

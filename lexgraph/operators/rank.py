@@ -175,21 +175,36 @@ def pagerank(
     completed step, and recomputes nothing once all steps are done.
     ``stop_after`` ends the call after that step, as an interruption would."""
     spark = titles.sparkSession
-    p = _partitions(spark, partitions)
     run_dir = run_dir or new_run_dir(spark, "pagerank")
-    # Every write goes to a fresh attempt folder and nothing is overwritten: an
-    # attempt counts once it holds _SUCCESS, and a partial one is ignored.
-    graph_dir = _complete_attempt(spark, f"{run_dir}/graph", ("weights", "nodes", "buckets"))
-    if graph_dir:
-        p = int(spark.read.parquet(f"{graph_dir}/buckets").first()["buckets"])
-        weights = _open_bucketed(spark, _table_name(run_dir, "weights"), f"{graph_dir}/weights", "src", p, _WEIGHTS_SCHEMA)
-        nodes = _open_bucketed(spark, _table_name(run_dir, "nodes"), f"{graph_dir}/nodes", "title", p, _STATE_SCHEMA)
-    else:
+    if not stored_graph(spark, run_dir):
+        p = _partitions(spark, partitions)
+        # Every write goes to a fresh attempt folder and nothing is overwritten: an
+        # attempt counts once it holds _SUCCESS, and a partial one is ignored.
         graph_dir = _new_attempt(f"{run_dir}/graph")
         w, s = rank_graph(titles, edges, p)
-        weights = _save_bucketed(w, _table_name(run_dir, "weights"), f"{graph_dir}/weights", "src", p)
-        nodes = _save_bucketed(s, _table_name(run_dir, "nodes"), f"{graph_dir}/nodes", "title", p)
+        _save_bucketed(w, _table_name(run_dir, "weights"), f"{graph_dir}/weights", "src", p)
+        _save_bucketed(s, _table_name(run_dir, "nodes"), f"{graph_dir}/nodes", "title", p)
         spark.createDataFrame([(p,)], "buckets int").write.parquet(f"{graph_dir}/buckets")
+    return resume(spark, run_dir, iterations, damping, stop_after)
+
+
+def stored_graph(spark: SparkSession, run_dir: str) -> str | None:
+    """The folder of the run's complete graph, if it was stored."""
+    return _complete_attempt(spark, f"{run_dir}/graph", ("weights", "nodes", "buckets"))
+
+
+def resume(
+    spark: SparkSession,
+    run_dir: str,
+    iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+    stop_after: int | None = None,
+) -> RankRun:
+    """Take the steps that a run with a stored graph still lacks."""
+    graph_dir = stored_graph(spark, run_dir)
+    p = int(spark.read.parquet(f"{graph_dir}/buckets").first()["buckets"])
+    weights = _open_bucketed(spark, _table_name(run_dir, "weights"), f"{graph_dir}/weights", "src", p, _WEIGHTS_SCHEMA)
+    nodes = _open_bucketed(spark, _table_name(run_dir, "nodes"), f"{graph_dir}/nodes", "title", p, _STATE_SCHEMA)
     n = nodes.count()
     done_at = _completed_steps(spark, run_dir)
     start = 0

@@ -47,9 +47,15 @@ def order_hits(ranked: DataFrame) -> DataFrame:
 
 
 def search(queries: DataFrame, postings: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Per query, the union of its words' pages, best rank first."""
-    matches = lookup_postings(split_queries(queries), postings)
-    return order_hits(attach_ranks(matches, ranks))
+    """Per query, the union of its words' pages, best rank first.
+
+    Many queries repeat the text of others.  Each text is answered once, for the smallest of
+    its ids, and the answer then goes to all of them."""
+    texts = queries.where(F.col("query").isNotNull()).groupBy("query").agg(F.min("query_id").alias("first_id"))
+    matches = lookup_postings(split_queries(texts.withColumnRenamed("first_id", "query_id")), postings)
+    answers = order_hits(attach_ranks(matches, ranks)).withColumnRenamed("query_id", "first_id")
+    asked = queries.join(texts, "query").select("query_id", "first_id")
+    return asked.join(answers, "first_id").select("query_id", "position", "title", "rank")
 
 
 def search_hit_counts(queries: DataFrame, postings: DataFrame) -> DataFrame:

@@ -74,3 +74,16 @@ SELECT m.query_id,
        m.title, r.rank
 FROM m LEFT JOIN rank_rows r USING (title)
 """
+
+SEARCH_REFRESHED_TABLES_JOB = f"""
+WITH {RANK_CTES}, {QUERY_CTES},
+pieces AS (
+  SELECT DISTINCT word, piece AS title
+  FROM (SELECT word, unnest(string_split(title, '#')) AS piece FROM postings) WHERE piece <> ''
+),
+hits AS (SELECT DISTINCT q.query_id, p.title FROM query_words q JOIN pieces p USING (word))
+SELECT h.query_id,
+       CAST(row_number() OVER (PARTITION BY h.query_id ORDER BY r.rank DESC NULLS LAST, h.title) AS INTEGER) AS position,
+       h.title, r.rank
+FROM hits h LEFT JOIN r{STEPS} r ON r.title = h.title
+"""

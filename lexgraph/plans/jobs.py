@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from lexgraph.functions.text import rank_text, shard_of, titles_cell
 from lexgraph.operators import cells as cell_ops
 from lexgraph.operators import corpus, graph, index, rank, search
-from lexgraph.plans.sinks import point_table, publish_table, write_index_text, write_ranks_text
-from lexgraph.session import path_exists, shared_dir
+from lexgraph.plans.sinks import export_index_text, point_table, publish_table, write_ranks_text
+from lexgraph.session import shared_dir, written_once
 from lexgraph.sources import exports
 
 log = logging.getLogger(__name__)
 
 RANK_TABLE = "pagerank_table"
 INDEX_TABLE = "inverted_table"
+POSTING_TABLE = "posting_cells"
+STORE = "serving_store"
 SERVING_COLUMNS = ["table_name", "row_key", "qualifier", "value"]
 
 
@@ -36,64 +39,87 @@ def build_index(lines: DataFrame) -> DataFrame:
 
 
 def build_index_job(lines: DataFrame, out_dir: str, table: str = "inverted_index") -> DataFrame:
-    """Build the inverted index from dump lines, publish it as ``table`` (stored
-    under ``out_dir/table``), write the two text shards to ``out_dir/text`` and
-    the page count per dump file to ``out_dir/pages_per_file``."""
-    # The published table is the one written copy of the index; the text
-    # export reads it back instead of recomputing the index.
-    published = publish_table(build_index(lines), table, f"{out_dir}/table")
-    write_index_text(published, f"{out_dir}/text")
-    corpus.pages_per_file(lines).write.parquet(f"{out_dir}/pages_per_file")
-    return published
-
-
-def rank_graph_of(lines: DataFrame):
-    """(titles, edges) of the link graph of dump lines.
-
-    The dump is parsed once: each distinct (title, body) record is reduced to
-    its title and link targets, and that compact table, which holds no page
-    text, is checkpointed in the shared folder.  Titles, links and everything
-    built on them then read the checkpoint instead of parsing the dump again."""
+    """Build the inverted index from dump lines and publish it as ``table``.
+
+    Each build has a new folder under ``out_dir``, with the index in ``table``, its two text
+    shards in ``text`` and the page count per dump file in ``pages_per_file``.  The table is
+    pointed at the new index only when all three are complete, so it always agrees with the
+    export beside it, and a build that was interrupted can simply be run again."""
+    spark = lines.sparkSession
+    build = f"{out_dir}/build={uuid.uuid4().hex[:12]}"
+    build_index(lines).write.parquet(f"{build}/table")
+    export_index_text(spark.read.parquet(f"{build}/table"), f"{build}/text")
+    corpus.pages_per_file(lines).write.parquet(f"{build}/pages_per_file")
+    return point_table(spark, table, f"{build}/table")
+
+
+def update_index_job(index_lines: DataFrame, changed_lines: DataFrame, out_dir: str, table: str) -> DataFrame:
+    """Bring an index export up to date with a dump of changed pages; publish it as ``table``.
+
+    Pages of the dump lose their old postings and get their present ones; all others keep
+    theirs.  Malformed export lines are set aside in ``<table>_quarantine``."""
+    publish_table(exports.quarantine_index_lines(index_lines), f"{table}_quarantine", f"{out_dir}/quarantine")
+    contents = corpus.page_contents(corpus.extract_pages(changed_lines)).select("title", "words").checkpoint()
+    postings = index.updated_postings(exports.read_index_text(index_lines), contents, index.postings_of(contents))
+    updated = index.inverted_index(postings).select("word", "titles", shard_of("word").alias("shard"))
+    return publish_table(updated, table, f"{out_dir}/table")
+
+
+def graph_of(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(titles, edges) of the link graph of page contents."""
+    titles = contents.select("title").distinct()
+    return titles, graph.resolve_links(corpus.content_links(contents), titles)
+
+
+def link_contents(lines: DataFrame) -> DataFrame:
+    """The titles and links of dump lines, parsed once.
+
+    The compact table, which holds no page text, is checkpointed in the shared folder.
+    Titles, links and everything built on them then read the checkpoint instead of parsing
+    the dump again."""
     shared_dir(lines.sparkSession)
-    records = corpus.link_records(corpus.extract_pages(lines))
-    compact = corpus.link_lists(records).checkpoint()
-    titles = compact.select("title").distinct()
-    links = compact.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
-    return titles, graph.resolve_links(links, titles)
+    contents = corpus.page_contents(corpus.extract_pages(lines))
+    return contents.select("title", "body_digest", "targets").distinct().checkpoint()
+
+
+def rank_graph_of(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(titles, edges) of the link graph of dump lines."""
+    return graph_of(link_contents(lines))
 
 
 def rank_pages_job(lines: DataFrame, out_dir: str, run_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
-    """Rank every dump page with ten damped steps, write the ranks as 32
-    descending '(title,rank)' text part files to ``out_dir/text`` and the run's
-    report (node count, total rank, L1 change per step) to ``out_dir/report``.
-
-    With ``run_dir`` each completed step is persisted and a rerun resumes after
-    the last one; ``stop_after`` interrupts the run after that step, and then
-    nothing is exported."""
-    titles, edges = rank_graph_of(lines)
-    run = rank.pagerank(titles, edges, run_dir=run_dir, stop_after=stop_after)
+    """Rank every dump page with ten damped steps and export the ranks.
+
+    ``out_dir/text`` gets 32 descending '(title,rank)' part files, ``out_dir/report`` the
+    run's totals (node count, total rank, L1 change per step) and ``out_dir/trace`` its steps,
+    each in an attempt folder of its own.
+
+    With ``run_dir`` the graph and each completed step are kept.  A rerun then continues
+    after the last one without parsing the dump again, and writes only the exports that are
+    not complete.  ``stop_after`` interrupts the run after that step, and then nothing is
+    exported."""
+    spark = lines.sparkSession
+    if run_dir and rank.stored_graph(spark, run_dir):
+        run = rank.resume(spark, run_dir, stop_after=stop_after)
+    else:
+        run = rank.pagerank(*rank_graph_of(lines), run_dir=run_dir, stop_after=stop_after)
     if run.steps < rank.ITERATIONS:
         return run.ranks
-    ranks = run.ranks
-    if path_exists(lines.sparkSession, f"{out_dir}/trace/_SUCCESS"):
-        # A rerun of a completed run: its exports are already written.
-        return ranks
-    write_ranks_text(ranks, f"{out_dir}/text")
-    summary = rank.rank_summary(ranks).first()
-    report = {
-        "n_pages": int(summary["n_pages"]),
-        "total_rank": float(summary["total_rank"]),
-        "l1_delta": [float(r["l1_delta"]) for r in run.trace.orderBy("iteration").collect()],
-    }
-    log.info("ranking run: %s", json.dumps(report))
-    spark = lines.sparkSession
-    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(f"{out_dir}/report")
-    run.trace.coalesce(1).write.parquet(f"{out_dir}/trace")
-    return ranks
 
+    def report(path: str) -> None:
+        summary = rank.rank_summary(run.ranks).first()
+        totals = {
+            "n_pages": int(summary["n_pages"]),
+            "total_rank": float(summary["total_rank"]),
+            "l1_delta": [float(r["l1_delta"]) for r in run.trace.orderBy("iteration").collect()],
+        }
+        log.info("ranking run: %s", json.dumps(totals))
+        spark.createDataFrame([(json.dumps(totals),)], "value string").coalesce(1).write.text(path)
 
-def _serving_cells(table: str, cells: DataFrame) -> DataFrame:
-    return cells.select(F.lit(table).alias("table_name"), "row_key", "qualifier", "value")
+    written_once(spark, f"{out_dir}/text", lambda path: write_ranks_text(run.ranks, path))
+    written_once(spark, f"{out_dir}/report", report)
+    written_once(spark, f"{out_dir}/trace", run.trace.coalesce(1).write.parquet)
+    return run.ranks
 
 
 def rank_cells(rows: DataFrame) -> DataFrame:
@@ -114,32 +140,59 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
+def _serve(ranks: DataFrame, postings: DataFrame, database: str, location: str) -> DataFrame:
+    """Store both serving tables in a new folder, then switch readers to it in one step.
+
+    The tables are views of one store, itself a view of the folder; replacing that one view
+    changes them together.  Beside the index table, whose cells hold a word's whole list of
+    titles, the store keeps one cell for each word and title, which the search reads."""
+    spark = ranks.sparkSession
+    ensure_database(spark, database, location)
+    postings = postings.checkpoint()
+    pieces = postings.select("word", F.explode(F.split("title", "#")).alias("title")).where("title <> ''")
+    folder = f"{location}/version={uuid.uuid4().hex[:12]}"
+    for table, cells in (
+        (RANK_TABLE, rank_cells(ranks)),
+        (INDEX_TABLE, index_cells(postings)),
+        (POSTING_TABLE, cell_ops.table_to_cells(pieces, "word", INDEX_TABLE, ["title"])),
+    ):
+        cells.write.parquet(f"{folder}/table_name={table}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{STORE} AS SELECT * FROM parquet.`{folder}`")
+    for table in (RANK_TABLE, INDEX_TABLE, POSTING_TABLE):
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {database}.{table} AS "
+            f"SELECT row_key, family, qualifier, value FROM {database}.{STORE} WHERE table_name = '{table}'"
+        )
+    return serving_cells(spark, database)
+
+
+def serving_cells(spark: SparkSession, database: str) -> DataFrame:
+    """The cells of both serving tables."""
+    cells = spark.table(f"{database}.{STORE}").where(F.col("table_name").isin(RANK_TABLE, INDEX_TABLE))
+    return cells.select(*SERVING_COLUMNS)
+
+
 def load_serving_tables_job(
-    rank_lines: DataFrame, index_lines: DataFrame, database: str, location: str
+    rank_lines: DataFrame, index_lines: DataFrame, database: str, location: str, rebuild: bool = False
 ) -> DataFrame:
     """Bulk-load the rank and index exports into the cell tables
     ``database.pagerank_table`` and ``database.inverted_table``.
 
-    Both tables are dropped and rebuilt when either is missing, else both are
-    reused.  Blank lines are skipped; malformed lines are written to the tables
+    Both tables are reused if they exist, unless ``rebuild`` asks for the exports to be
+    loaded again.  Blank lines are skipped; malformed lines are written to the tables
     ``rank_quarantine`` and ``index_quarantine``.  Returns the cells of both."""
     spark = rank_lines.sparkSession
     ensure_database(spark, database, location)
-    names = [f"{database}.{RANK_TABLE}", f"{database}.{INDEX_TABLE}"]
-    rebuild = not all(spark.catalog.tableExists(n) for n in names)
-    if rebuild:
-        publish_table(exports.quarantine_rank_lines(rank_lines), f"{database}.rank_quarantine", f"{location}/rank_quarantine")
-        publish_table(exports.quarantine_index_lines(index_lines), f"{database}.index_quarantine", f"{location}/index_quarantine")
-    ranks = publish_table(rank_cells(exports.read_rank_rows(rank_lines)), names[0], f"{location}/{RANK_TABLE}", rebuild)
-    idx = publish_table(index_cells(exports.read_index_text(index_lines)), names[1], f"{location}/{INDEX_TABLE}", rebuild)
-    return _serving_cells(RANK_TABLE, ranks).unionByName(_serving_cells(INDEX_TABLE, idx))
+    if not rebuild and all(spark.catalog.tableExists(f"{database}.{t}") for t in (RANK_TABLE, INDEX_TABLE)):
+        return serving_cells(spark, database)
+    publish_table(exports.quarantine_rank_lines(rank_lines), f"{database}.rank_quarantine", f"{location}/rank_quarantine")
+    publish_table(exports.quarantine_index_lines(index_lines), f"{database}.index_quarantine", f"{location}/index_quarantine")
+    return _serve(exports.read_rank_rows(rank_lines), exports.read_index_text(index_lines), database, location)
 
 
 def serving_postings(spark: SparkSession, database: str) -> DataFrame:
-    """(word, title) postings read from the index cell table."""
-    cells = spark.table(f"{database}.{INDEX_TABLE}").where(F.col("qualifier") == "title")
-    titles = F.explode(F.array_distinct(F.array_remove(F.split("value", "#"), "")))
-    return cells.select(F.col("row_key").alias("word"), titles.alias("title"))
+    """(word, title) postings of the loaded index, one row for each."""
+    return spark.table(f"{database}.{POSTING_TABLE}").select(F.col("row_key").alias("word"), F.col("value").alias("title"))
 
 
 def serving_ranks(spark: SparkSession, database: str) -> DataFrame:
@@ -148,15 +201,45 @@ def serving_ranks(spark: SparkSession, database: str) -> DataFrame:
     return cells.select(F.col("row_key").alias("title"), F.col("value").cast("double").alias("rank"))
 
 
+def search_serving_tables(log_rows: DataFrame, database: str) -> DataFrame:
+    """Answer every logged query from the loaded serving tables."""
+    spark = log_rows.sparkSession
+    queries = search.distinct_queries(log_rows)
+    return search.search(queries, serving_postings(spark, database), serving_ranks(spark, database))
+
+
 def batch_search_job(
     log_rows: DataFrame, rank_lines: DataFrame, index_lines: DataFrame, database: str, location: str
 ) -> DataFrame:
     """Load both exports into the serving tables, then answer every logged query
     against them: per query the union of its words' pages, best rank first."""
-    spark = log_rows.sparkSession
     load_serving_tables_job(rank_lines, index_lines, database, location)
-    queries = search.distinct_queries(log_rows)
-    return search.search(queries, serving_postings(spark, database), serving_ranks(spark, database))
+    return search_serving_tables(log_rows, database)
+
+
+def reload_serving_tables_job(rank_lines: DataFrame, index_lines: DataFrame, database: str, location: str) -> DataFrame:
+    """Load newer exports over existing serving tables and report what changed.
+
+    One row for each word and title found before or after: whether the reload added, kept or
+    removed it, and its cell now (the word's titles or the title's rank)."""
+    main = ((F.col("table_name") == RANK_TABLE) & (F.col("qualifier") == "rank")) | (
+        (F.col("table_name") == INDEX_TABLE) & (F.col("qualifier") == "title")
+    )
+    # This frame stays on the folder that the tables read now; nothing deletes it.
+    before = serving_cells(rank_lines.sparkSession, database).where(main)
+    before = before.select("table_name", "row_key", F.lit(True).alias("old"))
+    after = load_serving_tables_job(rank_lines, index_lines, database, location, rebuild=True).where(main)
+    after = after.select("table_name", "row_key", "value", F.lit(True).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("kept")
+    both = before.join(after, ["table_name", "row_key"], "full_outer")
+    return both.select("table_name", "row_key", change.alias("change"), "value")
+
+
+def lookup_cells(spark: SparkSession, database: str, reads: DataFrame, table: str, qualifier: str) -> DataFrame:
+    """The ``qualifier`` cell of every row of ``table`` that the batch ``reads`` asks for."""
+    keys = reads.where(F.col("table_name") == table).select("row_key").distinct()
+    cells = spark.table(f"{database}.{table}").where(F.col("qualifier") == qualifier)
+    return cells.join(keys, "row_key", "left_semi").select("row_key", "qualifier", "value")
 
 
 def score_report_job(log_rows: DataFrame, table: str, path: str) -> DataFrame:
@@ -168,26 +251,13 @@ def score_report_job(log_rows: DataFrame, table: str, path: str) -> DataFrame:
     return publish_table(report.select("name", "math", "eng", "avg"), table, path, rebuild=True)
 
 
-def refresh_serving_from_dump(lines: DataFrame, database: str, location: str, run_dir: str) -> DataFrame:
+def refresh_serving_from_dump(lines: DataFrame, database: str, location: str) -> DataFrame:
     """Rebuild both serving tables from one dump snapshot.
 
-    The pages are parsed once and checkpointed; the index and the ranks are both
-    computed from them and written under ``run_dir`` first, and only when both
-    are complete are the two tables replaced."""
-    spark = lines.sparkSession
-    pages = corpus.extract_pages(lines)
-    records = corpus.page_records(pages).checkpoint()
-    titles = records.select("title").distinct()
-    postings = index.build_postings(records)
-    links = corpus.extract_links(corpus.link_records(records))
-    run = rank.pagerank(titles, graph.resolve_links(links, titles))
-    ranks = run.ranks.select("title", rank_text("rank").alias("rank_text"))
-    index_cells(postings).write.parquet(f"{run_dir}/{INDEX_TABLE}")
-    rank_cells(ranks).write.parquet(f"{run_dir}/{RANK_TABLE}")
-    if not (path_exists(spark, f"{run_dir}/{INDEX_TABLE}/_SUCCESS") and path_exists(spark, f"{run_dir}/{RANK_TABLE}/_SUCCESS")):
-        raise RuntimeError("serving tables were not both built; the published tables are unchanged")
-    ensure_database(spark, database, location)
-    out = []
-    for table in (RANK_TABLE, INDEX_TABLE):
-        out.append(_serving_cells(table, point_table(spark, f"{database}.{table}", f"{run_dir}/{table}")))
-    return out[0].unionByName(out[1])
+    The pages are parsed once, into a checkpointed table without their text.  The index and
+    the ranks are both computed from it, and readers are switched to them together when
+    both are complete."""
+    shared_dir(lines.sparkSession)
+    contents = corpus.page_contents(corpus.extract_pages(lines)).checkpoint()
+    ranks = rank.pagerank(*graph_of(contents)).ranks.select("title", rank_text("rank").alias("rank_text"))
+    return _serve(ranks, index.postings_of(contents), database, location)

@@ -165,15 +165,13 @@ def adjacency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_health(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root)
-    links = corpus.extract_links(corpus.link_records(corpus.page_records(pages)))
-    return graph.link_health(corpus.page_titles(pages), links)
+    contents = jobs.link_contents(_lines(spark, root))
+    return graph.link_health(corpus.page_titles(contents), corpus.content_links(contents))
 
 
 def dead_link_targets(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root)
-    links = corpus.extract_links(corpus.link_records(corpus.page_records(pages)))
-    return graph.dead_link_targets(corpus.page_titles(pages), links)
+    contents = jobs.link_contents(_lines(spark, root))
+    return graph.dead_link_targets(corpus.page_titles(contents), corpus.content_links(contents))
 
 
 def inlink_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +298,10 @@ def unranked_index_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def search_dump(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged query over the dump's own index and ranks."""
-    return search.search(_queries(spark, root), _postings(spark, root), _run(spark, root).ranks)
+    shared_dir(spark)
+    contents = corpus.page_contents(_pages(spark, root)).checkpoint()
+    ranks = rank.pagerank(*jobs.graph_of(contents)).ranks
+    return search.search(_queries(spark, root), index.postings_of(contents), ranks)
 
 
 def search_hit_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -335,8 +336,44 @@ def batch_search_job(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_serving_from_dump(spark: SparkSession, root: str) -> DataFrame:
     database, location = _serving(spark, root)
-    return jobs.refresh_serving_from_dump(
-        _lines(spark, root), f"{database}_fresh", f"{location}-fresh", new_run_dir(spark, "refresh")
+    return jobs.refresh_serving_from_dump(_lines(spark, root), f"{database}_fresh", f"{location}-fresh")
+
+
+def search_refreshed_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild both serving tables from the dump and answer every logged query from them."""
+    refresh_serving_from_dump(spark, root)
+    return jobs.search_serving_tables(read_table(spark, root, "search_log"), f"{_serving(spark, root)[0]}_fresh")
+
+
+def reload_serving_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the exports over serving tables built from the dump, and report the changes."""
+    database, location = _serving(spark, root)
+    jobs.refresh_serving_from_dump(_lines(spark, root), f"{database}_reload", f"{location}-reload")
+    return jobs.reload_serving_tables_job(
+        _rank_lines(spark, root), _index_lines(spark, root), f"{database}_reload", f"{location}-reload"
+    )
+
+
+def _cell_lookup(spark: SparkSession, root: str, table: str, qualifier: str) -> DataFrame:
+    load_serving_tables_job(spark, root)
+    reads = read_table(spark, root, "serving_reads")
+    return jobs.lookup_cells(spark, _serving(spark, root)[0], reads, table, qualifier)
+
+
+def rank_cell_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The rank cell of every title that the logged reads ask for."""
+    return _cell_lookup(spark, root, jobs.RANK_TABLE, "rank")
+
+
+def index_cell_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The list of titles of every word that the logged reads ask for."""
+    return _cell_lookup(spark, root, jobs.INDEX_TABLE, "title")
+
+
+def update_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """The exported index brought up to date with the pages of the dump."""
+    return jobs.update_index_job(
+        _index_lines(spark, root), _lines(spark, root), new_run_dir(spark, "index-update"), "updated_index"
     )
 
 

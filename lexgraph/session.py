@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,16 @@ def complete_attempts(spark: SparkSession, path: str) -> list[str]:
     """The attempt folders of ``path`` whose write ended well, in order of their names."""
     attempts = (f"{path}/{name}" for name in sorted(list_dirs(spark, path)) if name.startswith("attempt="))
     return [attempt for attempt in attempts if path_exists(spark, f"{attempt}/_SUCCESS")]
+
+
+def written_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """The folder of a complete attempt under ``path``.
+
+    If there is none, ``write`` fills a fresh one.  What an interrupted write left behind
+    stays where it is and is never read."""
+    complete = complete_attempts(spark, path)
+    if complete:
+        return complete[0]
+    attempt = f"{path}/attempt={uuid.uuid4().hex[:12]}"
+    write(attempt)
+    return attempt

@@ -64,3 +64,16 @@ WITH {RANK_CTES}, {INDEX_CTES}
 SELECT title, CAST(count(DISTINCT word) AS BIGINT) AS n_words FROM index_postings
 WHERE title NOT IN (SELECT title FROM rank_rows) GROUP BY title
 """
+
+RANK_CELL_LOOKUP = f"""
+WITH {RANK_CTES}
+SELECT title AS row_key, 'rank' AS qualifier, rank_text AS value FROM rank_rows
+WHERE title IN (SELECT row_key FROM serving_reads WHERE table_name = 'pagerank_table')
+"""
+
+INDEX_CELL_LOOKUP = f"""
+WITH {INDEX_CTES}
+SELECT word AS row_key, 'title' AS qualifier, array_to_string(list_sort(list(title)), '#') || '#' AS value
+FROM index_postings
+WHERE word IN (SELECT row_key FROM serving_reads WHERE table_name = 'inverted_table') GROUP BY word
+"""
