@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lexgraph.llm import fingerprints, language_model
@@ -104,3 +105,26 @@ def test_language_model_counts_and_is_a_distribution(spark, docs):
     assert math.isclose(found[1].base_score, sum(math.log10((c + 1) / (total + len(tokens) + 1)) for c in counts))
     assert found[1].score < found[2].score < 0
     assert language_model.score(new, language_model.fit(docs.limit(0))).count() == 2
+
+
+def test_language_model_expects_words_after_those_they_followed(spark):
+    texts = ["red fox runs home", "blue bird flies south", "red fox runs south", "blue bird flies home"] * 10
+    model = language_model.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    asked = spark.createDataFrame([(1, "red fox runs home"), (2, "home fox red runs")], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in language_model.score(asked, model).collect()}
+    assert found[1].score > found[2].score + 2
+    assert math.isclose(found[1].base_score, found[2].base_score)
+
+
+def test_gibbs_sweeps_seat_customers_as_often_as_the_exact_distribution():
+    n, parent, others, discount = 7, 0.2, 3.0, 0.6
+    ways = {1: others * parent}  # the weight of all seatings with so many tables
+    for i in range(1, n):
+        ways = {
+            t: ways.get(t, 0) * (i - discount * t) + ways.get(t - 1, 0) * (others + discount * (t - 1)) * parent for t in range(1, i + 2)
+        }
+    exact = sum(t * w for t, w in ways.items()) / sum(ways.values())
+    many = np.ones(20_000)
+    found = language_model.seat(np.full(20_000, n), parent * many, others * many, discount, np.random.default_rng(1))
+    assert abs(found.mean() - exact) < 0.03
+    assert language_model.seat(np.array([0, 1, 5000]), many[:3] * 0.01, many[:3], 0.6, np.random.default_rng(1))[:2].tolist() == [0, 1]
