@@ -1,18 +1,19 @@
 """SimHash fingerprints, and the search for all fingerprints within a Hamming radius.
 
-Every pair of neighbouring words of a text votes on each of 128 bits with its hash, as
-often as it occurs; the majority sets the bit.  Texts that share many pairs then differ
-in few bits.
+Every different word of a text votes on each of 128 bits with its hash, with the root of its
+count as weight; the majority sets the bit.  Texts that share most of their words then differ in
+few bits, and common words don't decide alone.
 
-For the search, the bits are cut into one block more than the radius.  Two fingerprints
-within the radius agree in at least one block whole.  For every block there is a table in
-which that block leads; equal leading blocks select the candidates, whose bits are counted.
+For the search, the bits are cut into six blocks.  Two fingerprints within the radius differ so
+little in at least one of them that trying all small changes of that block finds it.  Only the
+fingerprints that are asked for are changed; all others have one entry for each block.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,32 +23,29 @@ from pyspark.sql import functions as F
 from lexgraph.llm.text import mix, pieces, words
 
 BITS = 128
-RADIUS = 6
+RADIUS = 17  # measured to hold the pairs of texts that share three quarters of their 5-word shingles
 _U = np.uint64
 _PARTS = 64
+_BLOCKS = [(half, shift, bits) for half in (0, 1) for shift, bits in ((0, 21), (21, 21), (42, 22))]
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
-    """Two 64-bit halves for each text.  A single word votes alone; without words all bits are 0."""
+    """Two 64-bit halves for each text.  Without words all bits are 0."""
     out = [np.zeros((0, 2), np.uint64)]
     for part in pieces(texts, 1 << 19):
         found = words(part)
-        key, count = found.key, np.diff(found.first)
-        last = np.zeros(len(key), dtype=bool)
-        last[found.first[1:][count > 0] - 1] = True
-        pair = mix(key + _U(3) * np.r_[key[1:], key[:1]])
-        votes = np.where(last, _U(0), pair)
-        alone = np.repeat(count == 1, count)
-        votes[alone] = key[alone]
-        counted = ~last | alone
-        bits = np.unpackbits(np.stack([votes, mix(votes + _U(1))], 1)[counted].view(np.uint8), axis=1)
-        many = np.where(count > 1, count - 1, count)
+        order = np.lexsort((found.key, row := found.row()))
+        votes, row = found.key[order], row[order]
+        new = np.r_[True, (votes[1:] != votes[:-1]) | (row[1:] != row[:-1])][: len(votes)]
+        at, many = np.flatnonzero(new), np.bincount(row[new], minlength=len(part))
+        votes, weight = votes[at], np.rint(64 * np.sqrt(np.diff(np.r_[at, len(row)]))).astype(np.int64)
+        bits = np.unpackbits(np.stack([votes, mix(votes + _U(1))], 1).view(np.uint8), axis=1)
         start = np.cumsum(many) - many
         result = np.zeros((len(part), BITS), dtype=np.uint8)
         full = many > 0
         if full.any():
-            ayes = np.add.reduceat(bits, start[full], axis=0, dtype=np.int32)
-            result[full] = 2 * ayes > many[full, None]
+            ayes = np.add.reduceat(bits * weight[:, None], start[full], axis=0)
+            result[full] = 2 * ayes > np.add.reduceat(weight, start[full])[:, None]
         out.append(np.packbits(result, axis=1).view(np.uint64))
     return np.concatenate(out)
 
@@ -136,26 +134,31 @@ def hexadecimal(high: str, low: str) -> Column:
     return F.lower(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in (high, low)]))
 
 
-def _block_keys(radius: int) -> Column:
-    """Number and bits of each block of a fingerprint, as the key of that block's table."""
-    digits = F.concat(F.lpad(F.bin("high"), 64, "0"), F.lpad(F.bin("low"), 64, "0"))
-    edges = [round(i * BITS / (radius + 1)) for i in range(radius + 2)]
-    return F.explode(
-        F.array(
-            *[F.concat(F.lit(f"{i}:"), F.substring(digits, a + 1, b - a)) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
-        )
-    )
+def _blocks(high: Column, low: Column) -> list[Column]:
+    return [F.shiftrightunsigned((high, low)[half], shift).bitwiseAND((1 << bits) - 1) for half, shift, bits in _BLOCKS]
 
 
 def count_near(queries: DataFrame, rows: DataFrame, radius: int = RADIUS) -> DataFrame:
     """For every distinct fingerprint of ``queries``, the number of ``rows`` within ``radius``.
 
     Both have the columns ``high`` and ``low``.  Equal fingerprints are counted together
-    first, so a large group of copies is one entry of each table.
+    first, so a large group of copies is one entry for each block.
     """
-    entries = rows.groupBy("high", "low").agg(F.count("*").alias("n")).withColumn("block", _block_keys(radius))
-    asked = queries.select("high", "low").distinct().withColumn("block", _block_keys(radius))
-    asked = asked.select("block", F.col("high").alias("h"), F.col("low").alias("l"))
-    apart = F.bit_count(F.col("high").bitwiseXOR(F.col("h"))) + F.bit_count(F.col("low").bitwiseXOR(F.col("l")))
-    near = asked.join(entries, "block").filter(apart <= radius).select("h", "l", "high", "low", "n").distinct()
+    # Blocks that all differ in their share of bits or more are further apart than the radius.
+    shares = [(radius + 1 + i) // len(_BLOCKS) for i in range(len(_BLOCKS))]
+    flips = [
+        (i, sum(1 << bit for bit in flipped))
+        for i, (share, (_, _, bits)) in enumerate(zip(shares, _BLOCKS, strict=True))
+        for many in range(share)
+        for flipped in combinations(range(bits), many)
+    ]
+    changes = F.broadcast(queries.sparkSession.createDataFrame(flips, "block int, flip bigint"))
+    own = F.array(*_blocks(F.col("high"), F.col("low")))
+    entries = rows.groupBy("high", "low").agg(F.count("*").alias("n")).select("*", F.posexplode(own).alias("block", "bits"))
+    asked = queries.select("high", "low").distinct().crossJoin(changes)
+    asked = asked.select("block", own[F.col("block")].bitwiseXOR(F.col("flip")).alias("bits"), F.col("high").alias("h"), F.col("low").alias("l"))
+    high, low = F.col("high").bitwiseXOR(F.col("h")), F.col("low").bitwiseXOR(F.col("l"))
+    # Of all blocks that find a pair, the first one counts.
+    first = F.coalesce(*[F.when(F.bit_count(part) < share, i) for i, (part, share) in enumerate(zip(_blocks(high, low), shares, strict=True))])
+    near = asked.join(entries, ["block", "bits"]).filter((F.bit_count(high) + F.bit_count(low) <= radius) & (first == F.col("block")))
     return near.groupBy(F.col("h").alias("high"), F.col("l").alias("low")).agg(F.sum("n").alias("n_near"))

@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexgraph.llm import fingerprints, language_model
@@ -71,13 +72,30 @@ def test_edited_text_takes_the_start_of_the_next_lower_id(docs):
     assert fingerprints.with_neighbours(docs.limit(0)).count() == 0
 
 
-def test_search_finds_every_fingerprint_within_the_radius(spark):
-    base = (0x0123456789ABCDEF, -5)
-    rows = [base, base] + [(base[0] ^ ((1 << k) - 1), base[1]) for k in range(1, 12)] + [(base[0], base[1] ^ (0b111 << 40))]
+@pytest.mark.parametrize("radius", [6, fingerprints.RADIUS])
+def test_search_finds_every_fingerprint_within_the_radius(spark, radius):
+    base, rng = (0x0123456789ABCDEF, -5), np.random.default_rng(3)
+    rows = [base, base] + [(base[0] ^ ((1 << k) - 1), base[1]) for k in range(1, 24)] + [(base[0], base[1] ^ (0b111 << 40))]
+    for k in range(1, 24):
+        bits = sum(1 << int(bit) for bit in rng.choice(126, k, replace=False))
+        rows.append((base[0] ^ (bits >> 63), base[1] ^ (bits % 2**63)))
     table = spark.createDataFrame(rows, "high bigint, low bigint")
-    found = {(r.high, r.low): r.n_near for r in fingerprints.count_near(table, table).collect()}
+    found = {(r.high, r.low): r.n_near for r in fingerprints.count_near(table, table, radius).collect()}
     for a in set(rows):
-        assert found[a] == sum(((a[0] ^ b[0]).bit_count() + ((a[1] ^ b[1]) % 2**64).bit_count()) <= 6 for b in rows)
+        assert found[a] == sum(((a[0] ^ b[0]).bit_count() + ((a[1] ^ b[1]) % 2**64).bit_count()) <= radius for b in rows)
+
+
+def test_edited_copies_are_within_the_radius():
+    rng = np.random.default_rng(4)
+    apart = []
+    for _ in range(100):
+        text = [f"w{i}" for i in rng.zipf(1.3, 300) % 5000]
+        edited = list(text)
+        for i in rng.choice(300, 8, replace=False):  # leaves about three quarters of the 5-word shingles
+            edited[i] = f"new{i}"
+        a, b = fingerprints.fingerprints(pa.array([" ".join(text), " ".join(edited)]))
+        apart.append(np.bitwise_count(a ^ b).sum())
+    assert np.mean(np.array(apart) <= fingerprints.RADIUS) >= 0.95
 
 
 def test_page_layout(spark):
