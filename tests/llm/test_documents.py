@@ -58,6 +58,14 @@ def test_only_lines_of_many_sites_go_and_the_first_document_keeps_them(spark):
     assert without_boilerplate(table.limit(0)).count() == 0
 
 
+def test_long_passages_go_from_fewer_sites_than_short_lines(spark):
+    passage, rare = (" ".join(f"{name}{i}" for i in range(60)) for name in ("passage", "rare"))
+    rows = [(i, f"own {i}\nshort\n{passage}" + (f"\n{rare}" if i < 4 else ""), f"s{i}") for i in range(5)]
+    found = without_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    for row in found:
+        assert row.text == (rows[row.doc_id][1].replace(f"\n{passage}", "") if row.doc_id else rows[0][1])
+
+
 def test_edited_text_takes_the_start_of_the_next_lower_id(docs):
     rows = fingerprints.with_neighbours(docs.filter("doc_id <> 3")).collect()
     ids = sorted({r.doc_id for r in rows}, reverse=True)
