@@ -7,11 +7,12 @@ with long texts and lists condensed to digests that are easy to compare.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexgraph.llm import fingerprints, language_model, line_quality, toxicity
+from lexgraph.llm import fingerprints, language_id, language_model, line_quality, manifest, toxicity, vector_codes
 from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
 from lexgraph.llm.html_text import with_visible_text
@@ -133,3 +134,42 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return with_visible_text(_table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def language_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those that name theirs."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold(3) == 1
+    model = language_id.fit(docs.filter(~held_out))
+    found = language_id.with_language(docs.drop("lang"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.language").alias("lang_pred"), "language.score")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16-byte code of every embedding, its error, and the error of all embeddings of its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit(vectors, "vec_id", "embedding")
+    coded = vector_codes.with_codes(vectors, "embedding", books).select("vec_id", "label", "coded.*")
+    entries = "" if books is None else ",".join(map(str, books.entries.reshape(-1).tolist()))
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(entries), 256).alias("codebooks_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and whether it notices that every fifth one was lower-cased."""
+    docs = _table(spark, folder, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(fold(5) == 0, manifest.digest_of([*fields, lowered]))
+    leaves = docs.select("doc_id", "source", manifest.digest_of([*fields, F.col("text")]).alias("leaf"), changed.alias("changed"))
+    proven = manifest.with_proofs(leaves, "source", ["doc_id"], "leaf")
+    siblings = F.array_join(F.transform("path", lambda step: step["others"]), "")
+    folded = manifest.fold(F.coalesce("changed", "leaf"), F.col("path"))
+    proven = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
