@@ -10,12 +10,14 @@
 4. Where documents that share a band are still in different components, those outside
    the band's main component are compared with all the others, block by block, on their
    signatures.  Only similar pairs leave a block, so no group is turned into all its pairs.
+   Together with the bands, signatures lose about 1 in 10,000 links of similarity 0.75.
 5. Large-star and small-star steps turn the links into components.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,9 @@ from lexgraph.llm.text import mix, pieces, shingle_sets, words
 SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 24, 4
-SLACK = 0.14  # signatures may underrate a similarity by so much: about 3.5 standard errors
-BLOCK = 512  # signatures compared with one document at a time
+SLACK = 0.2  # signatures may underrate a similarity by so much: 4.5 standard errors
+BLOCK = 512  # signatures compared with as many others at a time
+SPOKES = 256  # texts compared with one copy of another text
 _U = np.uint64
 
 _rng = np.random.default_rng(20)
@@ -94,32 +97,64 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((_minima(a) == _minima(b)).mean(axis=1) if len(a) else [], pa.float64())
 
 
-@arrow_function("array<bigint>")
-def _alike_in_block(signature: pa.Array, component: pa.Array, block: pa.Array) -> pa.Array:
-    """Members of a block that look similar and lie in another component."""
-    out = []
-    for own, home, members in zip(_minima(signature), component.to_pylist(), block, strict=True):
-        inner = members.values
-        there = _minima(inner.field("signature"))
-        near = (there == own).mean(axis=1) >= PERCENT / 100 - SLACK
-        near &= inner.field("component").to_numpy() != home
-        out.append(inner.field("id").to_numpy()[near].tolist())
-    return pa.array(out, pa.list_(pa.int64()))
-
-
-@arrow_function("boolean")
-def _confirmed(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether the full shingle sets of two texts reach the similarity."""
-    out = []
-    for start in range(0, len(a), 64):
-        left, right = a.slice(start, 64), b.slice(start, 64)
-        x, at = shingle_sets(words(left), SHINGLE)
-        y, to = shingle_sets(words(right), SHINGLE)
-        for i in range(len(left)):
-            one, two = x[at[i] : at[i + 1]], y[to[i] : to[i + 1]]
-            both = len(np.intersect1d(one, two, assume_unique=True))
-            out.append(both > 0 and 100 * both >= PERCENT * (len(one) + len(two) - both))
-    return pa.array(out, pa.bool_())
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Runs of whole groups from rows that arrive sorted by ``keys``."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        last = table.slice(table.num_rows - 1).select(keys).to_pylist()
+        same = np.logical_and.reduce([table.column(key).to_numpy() == last[0][key] for key in keys]) if last else np.empty(0, bool)
+        start = int(np.argmax(same)) if last else 0
+        if start:
+            yield table.slice(0, start)
+        held = table.slice(start)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def _alike_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the signatures that ask with the others of their block, and keep pairs that look
+    similar and lie in different components."""
+    keys = ["band", "block", "turn"]
+    for table in _groups(batches, keys):
+        key = np.stack([table.column(name).to_numpy() for name in keys])
+        edges = np.r_[0, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, table.num_rows]
+        ids, home, asks = (table.column(name).to_numpy() for name in ("id", "component", "asks"))
+        minima = _minima(table.column("signature"))
+        hubs, others = [], []
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            rest = start + np.flatnonzero(~asks[start:end])
+            for one in start + np.flatnonzero(asks[start:end]):
+                near = rest[home[rest] != home[one]]
+                near = near[(minima[near] == minima[one]).mean(axis=1) >= PERCENT / 100 - SLACK]
+                hubs.append(np.full(len(near), ids[one]))
+                others.append(ids[near])
+        if hubs:
+            yield pa.RecordBatch.from_pydict({"hub": pa.array(np.concatenate(hubs)), "id": pa.array(np.concatenate(others))})
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges between hubs and the texts that follow them, by their full shingle sets."""
+    hub, held = None, []
+    for batch in batches:
+        at, keys = 0, list(zip(batch.column("hub").to_pylist(), batch.column("part").to_pylist(), strict=True))
+        ids, u, v = batch.column("id").to_pylist(), [], []
+        for part in pieces(batch.column("text"), 1 << 17):
+            sets, edges = shingle_sets(words(part), SHINGLE)
+            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True), at):
+                if ids[i] == keys[i][0]:
+                    held = [*held, sets[a:b].copy()] if keys[i] == hub else [sets[a:b].copy()]
+                    hub = keys[i]
+                elif any(_similar(one, sets[a:b]) for one in held):
+                    u.append(ids[i])
+                    v.append(keys[i][0])
+            at += len(part)
+        yield pa.RecordBatch.from_pydict({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+
+def _similar(one: np.ndarray, two: np.ndarray) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return both > 0 and 100 * both >= PERCENT * (len(one) + len(two) - both)
 
 
 def _selected(ids: DataFrame, bits: int = 24) -> Column:
@@ -150,45 +185,55 @@ def _selected(ids: DataFrame, bits: int = 24) -> Column:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Keep the pairs ``(a, b)`` whose texts are linked, as edges."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    needed = texts.filter(_selected(ids))
-    left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    return both.filter(_confirmed("text_a", "text_b")).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    """Keep the pairs ``(hub, id)`` whose texts are linked, as edges.
+
+    A hub's text meets up to ``SPOKES`` others at a time, so a text with very many pairs is
+    neither copied for each of them nor compared in a single task."""
+    needed = texts.filter(_selected(pairs.select(F.explode(F.array("hub", "id")).alias("id"))))
+    parts = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SPOKES))
+    spokes = pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("n")), "hub").select("hub", parts.alias("part"), "id")
+    hubs = spokes.select("hub", "part").distinct().withColumn("id", F.col("hub"))
+    together = hubs.unionByName(spokes).join(needed, "id").select("hub", "part", "id", "text")
+    ordered = together.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("hub") != F.col("id"))
+    return ordered.mapInArrow(_linked, "u bigint, v bigint")
 
 
 def _hub_pairs(bands: DataFrame) -> DataFrame:
     """Pair every document with one document of each band it shares."""
     turn = F.struct(F.xxhash64("band", "id").alias("turn"), F.col("id"))
     hubs = bands.groupBy("band").agg(F.min(turn)["id"].alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    pairs = bands.join(hubs, "band").filter("id <> hub")
-    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    return bands.join(hubs, "band").filter("id <> hub").select("hub", "id").distinct()
 
 
 def _rest_pairs(bands: DataFrame, signed: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that share a band, look similar and are still in different components."""
+    """Pairs that share a band, look similar and are still in different components.
+
+    The documents outside a band's main component are dealt into turns and all documents of
+    the band into blocks; every turn meets every block once."""
     home = bands.join(found.select(F.col("u").alias("id"), "v"), "id", "left")
     home = home.select("band", "id", F.coalesce("v", "id").alias("component"))
     open_bands = (
         home.groupBy("band", "component")
         .agg(F.count("*").alias("n"))
         .groupBy("band")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("k"))
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("k"))
         .filter("k > 1 and n > 2")
-        .drop("k")
-    )
-    members = home.join(open_bands, "band").join(signed, "id").checkpoint()
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))
-    blocks = members.groupBy("band", block.alias("block")).agg(
-        F.collect_list(F.struct("id", "component", "signature")).alias("members")
+        .select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("turns"), F.col("main.component").alias("main"))
     )
-    outside = members.filter("component <> main").select("band", "id", "component", "signature")
-    near = outside.join(blocks, "band").select(
-        "id", F.explode(_alike_in_block("signature", "component", "members")).alias("other")
-    )
-    return near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    members = home.join(open_bands, "band").join(signed, "id")
+
+    def dealt(many: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(many))
+
+    def every(many: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(many) - 1))
+
+    columns = ["band", "id", "component", "signature"]
+    asking = members.filter("component <> main").select(*columns, F.lit(True).alias("asks"), dealt("turns").alias("turn"), every("blocks").alias("block"))
+    others = members.select(*columns, F.lit(False).alias("asks"), dealt("blocks").alias("block"), every("turns").alias("turn"))
+    keys = ["band", "block", "turn"]
+    met = asking.unionByName(others).repartition(*keys).sortWithinPartitions(*keys)
+    return met.mapInArrow(_alike_in_blocks, "hub bigint, id bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -210,10 +255,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = classes.select(F.col("head").alias("id"), "signature")
     bands = signed.select("id", F.explode(_bands("signature")).alias("band"))
 
-    left = signed.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
-    right = signed.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
-    likely = _hub_pairs(bands).join(left, "a").join(right, "b").filter(_alike("sa", "sb") >= PERCENT / 100 - SLACK)
-    links = _confirm(likely.select("a", "b").checkpoint(), texts).checkpoint()
+    hubs = signed.select(F.col("id").alias("hub"), F.col("signature").alias("other"))
+    likely = _hub_pairs(bands).join(hubs, "hub").join(signed, "id").filter(_alike("other", "signature") >= PERCENT / 100 - SLACK)
+    links = _confirm(likely.select("hub", "id").checkpoint(), texts).checkpoint()
     rest = _confirm(_rest_pairs(bands, signed, components(links)).checkpoint(), texts)
     groups = components(links.unionByName(rest)).select(F.col("u").alias("head"), F.col("v").alias("group"))
 

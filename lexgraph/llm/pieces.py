@@ -34,13 +34,14 @@ _U = np.uint64
 _SPACE = 0x20
 _MARK = "▁"  # stands for a space inside pieces
 _BIGRAM_BITS = 22
+_RUN = 1 << 18  # bytes of text encoded at a time
 
 _EDIT = pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _OTHER = pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))])
-_ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("others", pa.list_(_OTHER))])
+_ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("others", pa.list_(_OTHER)), ("exact", pa.bool_())])
 _ENCODED_SQL = (
     "struct<ids: array<int>, score: double, "
-    "others: array<struct<score: double, edits: array<struct<at: int, drop: int, ids: array<int>>>>>>"
+    "others: array<struct<score: double, edits: array<struct<at: int, drop: int, ids: array<int>>>>>, exact: boolean>"
 )
 
 
@@ -68,11 +69,14 @@ def _bigram(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _log_chances(scores: np.ndarray) -> np.ndarray:
     """Log-probabilities of the pieces.  Unigram models store them.  BPE models store the
-    negative rank of each piece, a whole number, from which Zipf's law gives its frequency."""
-    if not np.array_equal(scores, np.round(scores)):
-        return scores
-    frequency = 1 / (np.minimum(-scores, len(scores)) + 3)
-    return np.log(frequency / frequency.sum())
+    negative rank of each piece, a whole number, from which Zipf's law gives its frequency.
+
+    They are rounded to multiples of 2^-16.  Their sums are then exact in any order, so paths
+    of equal score are known to be equal."""
+    if np.array_equal(scores, np.round(scores)):
+        frequency = 1 / (np.minimum(-scores, len(scores)) + 3)
+        scores = np.log(frequency / frequency.sum())
+    return np.round(scores * (1 << 16)) / (1 << 16)
 
 
 def load(model: bytes) -> Vocabulary:
@@ -119,7 +123,7 @@ class Lattice(NamedTuple):
     base: np.ndarray
     size: np.ndarray
     piece: np.ndarray
-    value: np.ndarray  # the score of each piece, minus infinity for none
+    scores: np.ndarray  # by id, also -1 and -2
     forward: np.ndarray  # the best score from the unit's start to each place
 
 
@@ -129,8 +133,7 @@ def _lattice(codes: np.ndarray, size: np.ndarray, vocabulary: Vocabulary) -> Lat
     longest = min(len(vocabulary.hashes), int(size[0]))
     left = np.repeat(base + size, size + 1) - np.arange(len(codes))
     piece = np.full((longest, len(codes)), -2, dtype=np.int32)
-    value = np.full((longest, len(codes)), -np.inf)
-    piece[0, left > 0], value[0, left > 0] = -1, vocabulary.unknown
+    piece[0, left > 0] = -1
     hashed = np.zeros(len(codes), dtype=np.uint64)
     place = np.arange(len(codes))
     for k in range(longest):
@@ -142,27 +145,28 @@ def _lattice(codes: np.ndarray, size: np.ndarray, vocabulary: Vocabulary) -> Lat
         if len(maybe):
             at = np.minimum(np.searchsorted(known, hashed[maybe]), len(known) - 1)
             hit = known[at] == hashed[maybe]
-            there, found = place[maybe[hit]], ids[at[hit]]
-            piece[k, there], value[k, there] = found, vocabulary.scores[found]
+            piece[k, place[maybe[hit]]] = ids[at[hit]]
     forward = np.full(len(codes), -np.inf)
     forward[base] = 0
-    return Lattice(codes, base, size, piece, value, forward)
+    return Lattice(codes, base, size, piece, np.r_[vocabulary.scores, -np.inf, vocabulary.unknown], forward)
 
 
 def _viterbi(lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fill in the forward scores.  Returns for each place the length of the best path's piece
     that ends there (0 if the path doesn't stop there), and each unit's best score and the
-    cost of leaving its best path."""
-    _, base, size, _, value, forward = lattice
-    longest = len(value)
+    cost of leaving its best path.
+
+    All units that reach a place, and all pieces there, are handled in one step."""
+    _, base, size, piece, scores, forward = lattice
     chosen = np.zeros(len(forward), dtype=np.int16)
     live = [int(n) for n in np.searchsorted(-size, -np.arange(size[0] + 2), "right")]
+    lengths = np.arange(1, len(piece) + 1)[:, None]
     for end in range(1, int(size[0]) + 1):
         at = base[: live[end]] + end
-        for k in range(min(end, longest)):
-            score = forward[at - k - 1] + value[k, at - k - 1]
-            better = score > forward[at]
-            forward[at[better]], chosen[at[better]] = score[better], k + 1
+        start = at - lengths[:end]
+        score = forward[start] + scores[piece[lengths[:end] - 1, start]]
+        best = score.argmax(axis=0)
+        forward[at], chosen[at] = score[best, np.arange(len(at))], best + 1
     backward = np.full(len(forward), -np.inf)
     backward[base + size] = 0
     best, second = forward[base + size], np.full(len(base), -np.inf)
@@ -170,23 +174,24 @@ def _viterbi(lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stops[base + size] = chosen[base + size]
     for start in range(int(size[0]) - 1, -1, -1):
         at = base[: live[start + 1]] + start
-        room = size[: live[start + 1]] - start
-        for k in range(min(int(size[0]) - start, longest)):
-            n = int(np.searchsorted(-room, -k, "left"))
-            here, to = at[:n], at[:n] + k + 1
-            through = value[k, here] + backward[to]
-            backward[here] = np.maximum(backward[here], through)
-            on_path = stops[to] == k + 1
-            second[:n] = np.maximum(second[:n], np.where(on_path, -np.inf, forward[here] + through))
-            stops[here[on_path]] = chosen[here[on_path]]
+        own = piece[:, at]
+        to = np.minimum(at + lengths, len(forward) - 1)
+        through = scores[own] + backward[to]
+        backward[at] = through.max(axis=0)
+        on_path = (stops[to] == lengths) & (own != -2)
+        leaving = np.where(on_path, -np.inf, forward[at] + through).max(axis=0)
+        second[: len(at)] = np.maximum(second[: len(at)], leaving)
+        passed = at[on_path.any(axis=0)]
+        stops[passed] = chosen[passed]
     return stops, best, best - second
 
 
 def _search(lattice: Lattice, units: list[int], count: int) -> list[tuple[float, list[tuple[int, ...]]]]:
     """The ``count`` best paths through some units in a row, by A* from the end.
 
-    A path is given by the lengths of its pieces in each unit."""
-    before = np.cumsum([0.0] + [lattice.forward[lattice.base[u] + lattice.size[u]] for u in units])
+    A path is given by the lengths of its pieces in each unit.  Of equal scores the newest comes
+    first, so the search follows one path to its end instead of all equal ones side by side."""
+    before = np.cumsum([0.0] + [lattice.forward[lattice.base[u] + lattice.size[u]] for u in units]).tolist()
     last = len(units) - 1
     found, turn = [], 0
     queue = [(-before[-1], 0, 0.0, last, int(lattice.size[units[last]]), None)]
@@ -203,12 +208,13 @@ def _search(lattice: Lattice, units: list[int], count: int) -> list[tuple[float,
             found.append((-cost, [tuple(x) for x in lengths]))
             continue
         base = int(lattice.base[units[index]])
-        for k in range(min(end, len(lattice.value))):
+        for k in range(min(end, len(lattice.piece))):
             start = base + end - k - 1
-            score = behind + lattice.value[k, start]
-            total = score + lattice.forward[start] + before[index]
-            if total > -np.inf:
-                turn += 1
+            piece = lattice.piece[k, start]
+            if piece != -2:
+                turn -= 1
+                score = behind + float(lattice.scores[piece])
+                total = score + float(lattice.forward[start]) + before[index]
                 heapq.heappush(queue, (-total, turn, score, index, end - k - 1, (k + 1, path)))
     return found
 
@@ -253,7 +259,7 @@ def _encode_run(texts: list[str], vocabulary: Vocabulary, best: int) -> pa.Array
     _, first, unit = np.unique(key, return_index=True, return_inverse=True)
     units_of = np.searchsorted(edge, rows)
     if not len(first):
-        return pa.array([{"ids": [], "score": 0.0, "others": []} for _ in texts], _ENCODED)
+        return pa.array([{"ids": [], "score": 0.0, "others": [], "exact": True} for _ in texts], _ENCODED)
 
     size = np.diff(edge)[first]
     order = np.argsort(-size, kind="stable")
@@ -281,14 +287,9 @@ def _encode_run(texts: list[str], vocabulary: Vocabulary, best: int) -> pa.Array
         near = np.argpartition(costs, best - 2)[: best - 1] if b - a >= best else np.arange(b - a)
         near = np.sort(near[costs[near] < np.inf]) + a
         others.append(_others(lattice, unit, near, best, total[i], stops, place - place[a], vocabulary) if len(near) else [])
-    return pa.StructArray.from_arrays(
-        [
-            pa.ListArray.from_arrays(pa.array(place[units_of], pa.int32()), pa.array(all_ids)),
-            pa.array(total),
-            pa.array(others, pa.list_(_OTHER)),
-        ],
-        fields=list(_ENCODED),
-    )
+    lists = pa.ListArray.from_arrays(pa.array(place[units_of], pa.int32()), pa.array(all_ids))
+    exact = pc.equal(decode_ids(lists, vocabulary), pa.array([text or "" for text in texts]))
+    return pa.StructArray.from_arrays([lists, pa.array(total), pa.array(others, pa.list_(_OTHER)), exact], fields=list(_ENCODED))
 
 
 def _others(lattice, unit, near, best, total, stops, place, vocabulary) -> list[dict]:
@@ -316,7 +317,7 @@ def _others(lattice, unit, near, best, total, stops, place, vocabulary) -> list[
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, best: int = BEST) -> pa.Array:
     """The ``best`` (at least two) segmentations of every text."""
-    parts = [_encode_run(run.to_pylist(), vocabulary, best) for run in runs_of_texts(texts, 1 << 20)]
+    parts = [_encode_run(run.to_pylist(), vocabulary, best) for run in runs_of_texts(texts, _RUN)]
     return pa.concat_arrays(parts) if parts else pa.array([], _ENCODED)
 
 
@@ -359,8 +360,9 @@ def with_pieces(docs: DataFrame, model_path: str, name: str = "pieces", best: in
 
     Fields: ``ids``, the piece ids of the best segmentation; ``score``, the sum of their
     scores; ``others``, the next best ones in order, each as its score and its ``edits``:
-    from place ``at`` of ``ids``, ``drop`` ids give way to others.  Characters outside the
-    vocabulary are spelt in byte pieces, so decoding gives back every text exactly.
+    from place ``at`` of ``ids``, ``drop`` ids give way to others; and ``exact``, whether
+    decoding the ids gives back the text.  Characters outside the vocabulary are spelt in byte
+    pieces, so it always should.
 
     A null or empty text has no ids.  Equal scores are put in any order.  A text with fewer
     segmentations has fewer ``others``.  All rows and columns are kept.

@@ -17,7 +17,7 @@ from lexgraph.llm.boilerplate import without_boilerplate
 from lexgraph.llm.decontaminate import with_contamination
 from lexgraph.llm.html_text import with_visible_text
 from lexgraph.llm.near_duplicates import near_duplicates
-from lexgraph.llm.pieces import with_decoded, with_pieces
+from lexgraph.llm.pieces import with_pieces
 from lexgraph.llm.sharding import into_shards
 from lexgraph.llm.training import fold
 
@@ -81,9 +81,7 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """The best segmentations of every document, and whether decoding gives back its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     coded = with_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
-    coded = coded.select("doc_id", "text", "pieces.*")
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return with_decoded(coded, model, "ids").withColumn("exact", exact).drop("text", "decoded")
+    return coded.select("doc_id", "pieces.*")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,19 @@ def test_components_of_chains_stars_and_odd_edges(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (2, 1), (1, 2)]
     found = {r.u: r.v for r in components(spark.createDataFrame(edges, "u bigint, v bigint")).collect()}
     assert found == {**{i: 1 for i in range(2, 31)}, **{i: 100 for i in range(101, 130)}}
+
+
+def test_unrelated_texts_that_share_a_long_passage_stay_apart(spark):
+    rng = random.Random(6)
+    passage, rows = " ".join(f"shared{i}" for i in range(90)), []
+    for group in range(150):
+        own = [f"own{group}_{i}" for i in range(60)]
+        for _ in range(1 + group % 3):
+            own[rng.randrange(60)] = f"changed{len(rows)}"
+            rows.append((len(rows), f"{passage} {' '.join(own)}"))
+    base = [f"word{i}" for i in range(60)]
+    rows += [(len(rows) + i, " ".join([*base, f"end{i}"])) for i in range(300)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    expected = _expected(rows)
+    assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in found} == expected
+    assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

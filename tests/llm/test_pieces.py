@@ -67,3 +67,11 @@ def test_round_trip_of_odd_texts_and_repeated_rows(spark, model_path):
     assert all(row.decoded == (row.text or "") and row.ids == row.doc_id for row in back)
     assert all(len(row.pieces.ids) == 0 for row in back if not row.text)
     assert pieces.with_pieces(docs.limit(0), model_path).count() == 0
+
+
+@pytest.mark.parametrize("word", ["a" * 100_000, "abcab" * 20_000])
+def test_one_very_long_word_ends_soon(vocabulary, word):
+    found = pieces.encode_texts(pa.array([word]), vocabulary).to_pylist()[0]
+    assert found["exact"] and len(found["others"]) == pieces.BEST - 1
+    scores = [found["score"], *(x["score"] for x in found["others"])]
+    assert scores == sorted(scores, reverse=True)
