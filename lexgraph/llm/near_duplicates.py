@@ -9,7 +9,8 @@
    similar signatures are confirmed on the full sets of both texts.
 4. Where documents that share a band are still in different components, those outside
    the band's main component are compared with all the others, block by block, on their
-   signatures.  Only similar pairs leave a block, so no group is turned into all its pairs.
+   signatures and then on their full sets.  Only links that join two components leave a
+   block, so no group is turned into all its pairs.
    Together with the bands, signatures lose about 1 in 10,000 links of similarity 0.75.
 5. Large-star and small-star steps turn the links into components.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 24, 4
 SLACK = 0.2  # signatures may underrate a similarity by so much: 4.5 standard errors
-BLOCK = 512  # signatures compared with as many others at a time
+BLOCK = 512  # documents compared with as many others at a time
+VOLUME = 1 << 20  # shingles of these documents, about, at most
 SPOKES = 256  # texts compared with one copy of another text
 _U = np.uint64
 
@@ -112,25 +115,71 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield held
 
 
-def _alike_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the signatures that ask with the others of their block, and keep pairs that look
-    similar and lie in different components."""
-    keys = ["band", "block", "turn"]
-    for table in _groups(batches, keys):
-        key = np.stack([table.column(name).to_numpy() for name in keys])
-        edges = np.r_[0, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, table.num_rows]
-        ids, home, asks = (table.column(name).to_numpy() for name in ("id", "component", "asks"))
-        minima = _minima(table.column("signature"))
-        hubs, others = [], []
+class _Block(NamedTuple):
+    """Documents that meet in a task: those that ask, and those they are compared with."""
+
+    rows: pa.Table
+    minima: np.ndarray
+    home: np.ndarray  # the component of each row
+    asks: np.ndarray
+
+    def similar(self, one: int) -> np.ndarray:
+        """The rows that look similar to a row that asks and lie in another component.
+
+        Two documents may share several bands; they are compared in the first of them."""
+        rest = np.flatnonzero(~self.asks & (self.home != self.home[one]))
+        equal = self.minima[rest] == self.minima[one]
+        first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+        return rest[(equal.mean(axis=1) >= PERCENT / 100 - SLACK) & (first == self.rows.column("number")[one].as_py())]
+
+
+_BLOCK_KEYS = ["band", "block", "turn"]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for table in _groups(batches, _BLOCK_KEYS):
+        key = np.stack([table.column(name).to_numpy() for name in _BLOCK_KEYS])
+        edges = np.r_[0, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, table.num_rows].tolist()
         for start, end in zip(edges[:-1], edges[1:], strict=True):
-            rest = start + np.flatnonzero(~asks[start:end])
-            for one in start + np.flatnonzero(asks[start:end]):
-                near = rest[home[rest] != home[one]]
-                near = near[(minima[near] == minima[one]).mean(axis=1) >= PERCENT / 100 - SLACK]
-                hubs.append(np.full(len(near), ids[one]))
-                others.append(ids[near])
-        if hubs:
-            yield pa.RecordBatch.from_pydict({"hub": pa.array(np.concatenate(hubs)), "id": pa.array(np.concatenate(others))})
+            rows = table.slice(start, end - start)
+            home, asks = (rows.column(name).to_numpy().copy() for name in ("component", "asks"))
+            yield _Block(rows, _minima(rows.column("signature")), home, asks)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block that look similar to one of another component."""
+    for block in _blocks(batches):
+        found = np.zeros(len(block.home), dtype=bool)
+        for one in np.flatnonzero(block.asks):
+            near = block.similar(one)
+            found[near] = True
+            found[one] = len(near) > 0
+        if found.any():
+            yield from block.rows.filter(pa.array(found)).combine_chunks().to_batches()
+
+
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that join the components of each block, by the full shingle sets of its texts."""
+    for block in _blocks(batches):
+        sets = []
+        for part in pieces(block.rows.column("text").combine_chunks(), 1 << 17):
+            flat, edges = shingle_sets(words(part), SHINGLE)
+            sets += [flat[a:b].copy() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        ids, u, v = block.rows.column("id").to_numpy(), [], []
+        for one in np.flatnonzero(block.asks):
+            near = block.similar(one)
+            if not len(near):
+                continue
+            size, own = np.array([len(sets[i]) for i in near]), sets[one]
+            flat = np.concatenate([sets[i] for i in near])
+            both = np.add.reduceat(own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat, np.cumsum(size) - size, dtype=np.int64)
+            for other in near[100 * both >= PERCENT * (size + len(own) - both)]:
+                # One edge is enough for two components, which are one from then on.
+                if block.home[other] != block.home[one]:
+                    u.append(ids[one])
+                    v.append(ids[other])
+                    block.home[block.home == block.home[other]] = block.home[one]
+        yield pa.RecordBatch.from_pydict({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,22 +254,34 @@ def _hub_pairs(bands: DataFrame) -> DataFrame:
     return bands.join(hubs, "band").filter("id <> hub").select("hub", "id").distinct()
 
 
-def _rest_pairs(bands: DataFrame, signed: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that share a band, look similar and are still in different components.
+def _rest_links(bands: DataFrame, signed: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Edges between documents that share a band and are still in different components.
 
     The documents outside a band's main component are dealt into turns and all documents of
-    the band into blocks; every turn meets every block once."""
+    the band into blocks, neither with too many texts nor too much text; every turn meets every
+    block once.  Pairs are neither written nor shuffled: first signatures meet, then the texts
+    of the documents that looked similar to another."""
     home = bands.join(found.select(F.col("u").alias("id"), "v"), "id", "left")
-    home = home.select("band", "id", F.coalesce("v", "id").alias("component"))
+    home = home.select("band", "number", "id", "n", F.coalesce("v", "id").alias("component"))
+
+    def deals(many: Column, volume: Column) -> Column:
+        return F.greatest(F.ceil(many / BLOCK), F.ceil(volume / VOLUME))
+
+    main = F.max(F.struct("many", "volume", "component"))
     open_bands = (
         home.groupBy("band", "component")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("many"), F.sum("n").alias("volume"))
         .groupBy("band")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("k"))
-        .filter("k > 1 and n > 2")
-        .select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("turns"), F.col("main.component").alias("main"))
+        .agg(F.sum("many").alias("many"), F.sum("volume").alias("volume"), main.alias("main"), F.count("*").alias("k"))
+        .filter("k > 1 and many > 2")
+        .select(
+            "band",
+            F.col("main.component").alias("main"),
+            deals(F.col("many"), F.col("volume")).alias("blocks"),
+            deals(F.col("many") - F.col("main.many"), F.col("volume") - F.col("main.volume")).alias("turns"),
+        )
     )
-    members = home.join(open_bands, "band").join(signed, "id")
+    members = home.drop("n").join(open_bands, "band").join(signed.select("id", "signature"), "id")
 
     def dealt(many: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(many))
@@ -228,12 +289,16 @@ def _rest_pairs(bands: DataFrame, signed: DataFrame, found: DataFrame) -> DataFr
     def every(many: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(many) - 1))
 
-    columns = ["band", "id", "component", "signature"]
+    columns = ["band", "number", "id", "component", "signature"]
     asking = members.filter("component <> main").select(*columns, F.lit(True).alias("asks"), dealt("turns").alias("turn"), every("blocks").alias("block"))
     others = members.select(*columns, F.lit(False).alias("asks"), dealt("blocks").alias("block"), every("turns").alias("turn"))
-    keys = ["band", "block", "turn"]
-    met = asking.unionByName(others).repartition(*keys).sortWithinPartitions(*keys)
-    return met.mapInArrow(_alike_in_blocks, "hub bigint, id bigint").distinct()
+
+    def meet(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS)
+
+    met = meet(asking.unionByName(others))
+    near = met.mapInArrow(_candidates, met.schema).checkpoint()
+    return meet(near.join(texts.filter(_selected(near)), "id")).mapInArrow(_links_in_blocks, "u bigint, v bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -251,14 +316,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     sketches = texts.select("id", _sketch("text").alias("s")).select("id", "s.*").checkpoint()
     full = sketches.filter("n > 0 and id is not null")
-    classes = full.groupBy("digest").agg(F.min("id").alias("head"), F.first("signature").alias("signature")).checkpoint()
-    signed = classes.select(F.col("head").alias("id"), "signature")
-    bands = signed.select("id", F.explode(_bands("signature")).alias("band"))
+    head = F.min("id").alias("head"), F.first("signature").alias("signature"), F.first("n").alias("n")
+    classes = full.groupBy("digest").agg(*head).checkpoint()
+    signed = classes.select(F.col("head").alias("id"), "signature", "n")
+    bands = signed.select("id", "n", F.posexplode(_bands("signature")).alias("number", "band"))
 
     hubs = signed.select(F.col("id").alias("hub"), F.col("signature").alias("other"))
-    likely = _hub_pairs(bands).join(hubs, "hub").join(signed, "id").filter(_alike("other", "signature") >= PERCENT / 100 - SLACK)
+    likely = _hub_pairs(bands).join(hubs, "hub").join(signed.drop("n"), "id").filter(_alike("other", "signature") >= PERCENT / 100 - SLACK)
     links = _confirm(likely.select("hub", "id").checkpoint(), texts).checkpoint()
-    rest = _confirm(_rest_pairs(bands, signed, components(links)).checkpoint(), texts)
+    rest = _rest_links(bands, signed, components(links), texts)
     groups = components(links.unionByName(rest)).select(F.col("u").alias("head"), F.col("v").alias("group"))
 
     heads = classes.select("digest", "head").join(groups, "head", "left")
