@@ -3,9 +3,10 @@
 A page is a whole ``<page>...</page>`` element inside one line; its identity is
 its title.  The same title may come on several records (different texts) and a
 line may repeat, so operators that count occurrences work on *records*, the
-distinct (title, index_text, body) triples.  ``page_records`` hash-partitions
-records by title once; every later per-title step (tokens, links, term counts,
-offsets) then runs inside those partitions without another shuffle of the text.
+distinct (title, index_text, body) triples.  ``text_records`` hash-partitions
+indexed texts by title once; every later per-title step (tokens, term counts, offsets)
+then runs inside those partitions without another shuffle of the text.  Links are taken
+where the dump is read, so page bodies are never shuffled for them.
 """
 
 from __future__ import annotations
@@ -51,9 +52,10 @@ def page_records(pages: DataFrame) -> DataFrame:
     return pages.select("title", "index_text", "body").repartition("title").distinct()
 
 
-def text_records(records: DataFrame) -> DataFrame:
-    """Distinct (title, index_text): the unit that word counts are taken over."""
-    return records.select("title", "index_text").distinct()
+def text_records(pages: DataFrame) -> DataFrame:
+    """Distinct (title, index_text), hash-partitioned by title: the unit that word counts are
+    taken over.  Given pages, only their indexed text is shuffled."""
+    return pages.select("title", "index_text").repartition("title").distinct()
 
 
 def link_records(records: DataFrame) -> DataFrame:
@@ -122,14 +124,9 @@ def unparsed_dump_lines(lines: DataFrame) -> DataFrame:
 def duplicate_titles(pages: DataFrame) -> DataFrame:
     """Titles carried by two or more distinct (title, index_text) records, with the
     number of such records and the number of files among all occurrences."""
-    records = (
-        pages.select("title", "index_text").distinct().groupBy("title")
-        .agg(F.count(F.lit(1)).alias("n_records")).where("n_records >= 2")
-    )
-    files = pages.select("title", "file").distinct().groupBy("title").agg(
-        F.count(F.lit(1)).alias("n_files")
-    )
-    return records.join(files, "title").select("title", "n_records", "n_files")
+    marked = pages.select("title", F.sha2("index_text", 256).alias("text"), "file")
+    counts = marked.groupBy("title").agg(F.count_distinct("text").alias("n_records"), F.count_distinct("file").alias("n_files"))
+    return counts.where("n_records >= 2")
 
 
 def word_offsets(records: DataFrame, text_col: str = "index_text") -> DataFrame:

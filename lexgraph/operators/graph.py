@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 
 def resolve_links(links: DataFrame, titles: DataFrame) -> DataFrame:
-    """Links whose target is exactly a page title; repeats and self-links stay."""
+    """Links whose target is exactly a page title; repeats and self-links stay.
+
+    Repeats are counted before the links are shuffled by target and written out afterwards."""
     nodes = titles.select(F.col("title").alias("dst"))
-    return links.join(nodes, "dst", "left_semi").select("src", "dst")
+    found = edge_counts(links).join(nodes, "dst", "left_semi")
+    return found.select("src", "dst", F.explode(F.sequence(F.lit(1).cast("bigint"), "n"))).select("src", "dst")
 
 
 def edge_counts(edges: DataFrame) -> DataFrame:

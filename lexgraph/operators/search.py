@@ -10,6 +10,8 @@ left to adaptive execution's skew-join split.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +48,20 @@ def order_hits(ranked: DataFrame) -> DataFrame:
     return out.select("query_id", F.col("position").cast("int").alias("position"), "title", "rank")
 
 
-def search(queries: DataFrame, postings: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Per query, the union of its words' pages, best rank first.
+def each_text_once(queries: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``answer`` for all queries.
 
     Many queries repeat the text of others.  Each text is answered once, for the smallest of
     its ids, and the answer then goes to all of them."""
     texts = queries.where(F.col("query").isNotNull()).groupBy("query").agg(F.min("query_id").alias("first_id"))
-    matches = lookup_postings(split_queries(texts.withColumnRenamed("first_id", "query_id")), postings)
-    answers = order_hits(attach_ranks(matches, ranks)).withColumnRenamed("query_id", "first_id")
+    answers = answer(texts.withColumnRenamed("first_id", "query_id")).withColumnRenamed("query_id", "first_id")
     asked = queries.join(texts, "query").select("query_id", "first_id")
-    return asked.join(answers, "first_id").select("query_id", "position", "title", "rank")
+    return asked.join(answers, "first_id").drop("first_id")
+
+
+def search(queries: DataFrame, postings: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per query, the union of its words' pages, best rank first."""
+    return each_text_once(queries, lambda texts: order_hits(attach_ranks(lookup_postings(split_queries(texts), postings), ranks)))
 
 
 def search_hit_counts(queries: DataFrame, postings: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lexgraph.functions.ordering import with_position
 from lexgraph.operators import cells as cell_ops
-from lexgraph.operators import corpus, graph, index, rank, search
+from lexgraph.operators import corpus, graph, index, rank, reach, related, retrieval, search, typing_help
 from lexgraph.plans import jobs, sinks
 from lexgraph.session import new_run_dir, shared_dir
 from lexgraph.sources import exports
@@ -33,12 +33,8 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return corpus.extract_pages(_lines(spark, root))
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
-    return corpus.page_records(_pages(spark, root))
-
-
 def _text_records(spark: SparkSession, root: str) -> DataFrame:
-    return corpus.text_records(_records(spark, root))
+    return corpus.text_records(_pages(spark, root))
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +46,7 @@ def _graph(spark: SparkSession, root: str):
 
 
 def _links(spark: SparkSession, root: str) -> DataFrame:
-    return corpus.extract_links(corpus.link_records(_records(spark, root)))
+    return corpus.content_links(corpus.page_contents(_pages(spark, root)))
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +75,7 @@ def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def page_lengths(spark: SparkSession, root: str) -> DataFrame:
     pages = _pages(spark, root)
-    return index.page_lengths(corpus.text_records(corpus.page_records(pages)), corpus.page_titles(pages))
+    return index.page_lengths(corpus.text_records(pages), corpus.page_titles(pages))
 
 
 # ---------------------------------------------------------------- index
@@ -106,7 +102,8 @@ def shard_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_index_text(spark: SparkSession, root: str) -> DataFrame:
-    idx = index.inverted_index(_postings(spark, root))
+    shared_dir(spark)
+    idx = index.inverted_index(_postings(spark, root)).checkpoint()
     return sinks.write_index_text(idx, f"{new_run_dir(spark, 'index-text')}/text")
 
 
@@ -174,6 +171,26 @@ def dead_link_targets(spark: SparkSession, root: str) -> DataFrame:
     return graph.dead_link_targets(corpus.page_titles(contents), corpus.content_links(contents))
 
 
+def related_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten pages linked from most nearly the same pages as each page."""
+    return related.related_pages(_graph(spark, root)[1])
+
+
+def click_distance(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest clicks from the page with the best exported rank to every page."""
+    return reach.click_distance(*_graph(spark, root), exports.read_ranks_text(_rank_lines(spark, root)))
+
+
+def link_components(spark: SparkSession, root: str) -> DataFrame:
+    """The group of pages that can all reach each other, for every page."""
+    return reach.link_components(*_graph(spark, root))
+
+
+def link_cores(spark: SparkSession, root: str) -> DataFrame:
+    """How deep every page sits in the densely linked core."""
+    return reach.link_cores(*_graph(spark, root))
+
+
 def inlink_counts(spark: SparkSession, root: str) -> DataFrame:
     titles, edges = _graph(spark, root)
     counts = graph.inlink_counts(titles, edges)
@@ -316,6 +333,36 @@ def popular_queries(spark: SparkSession, root: str) -> DataFrame:
     return search.popular_queries(read_table(spark, root, "search_log"))
 
 
+def phrase_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged query as an exact phrase over the pages of the dump."""
+    shared_dir(spark)
+    ranks = exports.read_ranks_text(_rank_lines(spark, root))
+    pages = _pages(spark, root)
+    return search.each_text_once(
+        _queries(spark, root), lambda texts: search.order_hits(search.attach_ranks(retrieval.phrase_hits(texts, pages), ranks))
+    )
+
+
+def relevance_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten pages that say most about each logged query's words."""
+    shared_dir(spark)
+    tf = index.term_frequency(_text_records(spark, root)).checkpoint()
+    n_pages = corpus.page_titles(_pages(spark, root)).count()
+    return search.each_text_once(_queries(spark, root), lambda texts: retrieval.relevance_search(texts, tf, n_pages))
+
+
+def suggest_query_words(spark: SparkSession, root: str) -> DataFrame:
+    """The closest indexed word for each query word that the dump's index doesn't know."""
+    shared_dir(spark)
+    return typing_help.suggest_words(_queries(spark, root), index.document_frequency(_postings(spark, root)))
+
+
+def complete_query_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten commonest indexed words for each beginning of a query word."""
+    shared_dir(spark)
+    return typing_help.complete_words(_queries(spark, root), index.document_frequency(_postings(spark, root)))
+
+
 def _serving(spark: SparkSession, root: str) -> tuple[str, str]:
     """A catalog database for one input folder, stored under the shared folder."""
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
