@@ -200,7 +200,9 @@ def resume(
     damping: float = DAMPING,
     stop_after: int | None = None,
 ) -> RankRun:
-    """Take the steps that a run with a stored graph still lacks."""
+    """Take the steps that a run with a stored graph still lacks.
+
+    The catalog only holds the run's tables while it goes on; their files stay."""
     graph_dir = stored_graph(spark, run_dir)
     p = int(spark.read.parquet(f"{graph_dir}/buckets").first()["buckets"])
     weights = _open_bucketed(spark, _table_name(run_dir, "weights"), f"{graph_dir}/weights", "src", p, _WEIGHTS_SCHEMA)
@@ -223,9 +225,9 @@ def resume(
         for r in rows[1:]:
             union = union.unionByName(r)
         trace = [(r["iteration"], r["l1_delta"], r["dangling_mass"]) for r in union.collect()]
-        state = stored[-1]
+        state, folder = stored[-1], done_at[start]
     else:
-        state = nodes
+        state, folder = nodes, f"{graph_dir}/nodes"
     _, mass = _stats(state)
     last = iterations if stop_after is None else min(iterations, stop_after)
     for i in range(start, last):
@@ -238,14 +240,15 @@ def resume(
             F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
             F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("mass"),
         )
-        state = _save_bucketed(
-            stepped, _table_name(run_dir, f"step{i + 1}"), _new_attempt(f"{run_dir}/step={i + 1}"), "title", p
-        )
+        folder = _new_attempt(f"{run_dir}/step={i + 1}")
+        state = _save_bucketed(stepped, _table_name(run_dir, f"step{i + 1}"), folder, "title", p)
         got = seen.get
         trace.append((i + 1, float(got["delta"] or 0.0), mass))
         mass = float(got["mass"] or 0.0)
+    for part in ("weights", "nodes", *(f"step{k}" for k in range(1, max(start, last) + 1))):
+        spark.sql(f"DROP TABLE IF EXISTS {_table_name(run_dir, part)}")
     trace_df = spark.createDataFrame(sorted(trace), TRACE_SCHEMA)
-    return RankRun(state.select("title", "rank"), trace_df, n, max(start, last))
+    return RankRun(spark.read.parquet(folder).select("title", "rank"), trace_df, n, max(start, last))
 
 
 def _new_attempt(folder: str) -> str:

@@ -87,3 +87,13 @@ SELECT h.query_id,
        h.title, r.rank
 FROM hits h LEFT JOIN r{STEPS} r ON r.title = h.title
 """
+
+SEARCH_SESSIONS = """
+WITH queries AS (SELECT query_id, session_id, min(asked_at) AS asked_at FROM search_log GROUP BY query_id, session_id),
+marked AS (
+  SELECT *, coalesce(asked_at > lag(asked_at) OVER (PARTITION BY session_id ORDER BY asked_at) + INTERVAL 6 HOUR, true) AS opens FROM queries
+),
+numbered AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY session_id ORDER BY asked_at ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT session_id, min(asked_at) AS visit_start, max(asked_at) AS visit_end, CAST(count(*) AS BIGINT) AS n_queries
+FROM numbered GROUP BY session_id, visit
+"""

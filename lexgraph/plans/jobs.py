@@ -183,13 +183,20 @@ def load_serving_tables_job(
     ``rank_quarantine`` and ``index_quarantine``.  Returns the cells of both."""
     spark = rank_lines.sparkSession
     ensure_database(spark, database, location)
-    if not rebuild and all(spark.catalog.tableExists(f"{database}.{t}") for t in (RANK_TABLE, INDEX_TABLE)):
+    if not rebuild and all(spark.catalog.tableExists(f"{database}.{t}") for t in (RANK_TABLE, INDEX_TABLE, POSTING_TABLE)):
         return serving_cells(spark, database)
     publish_table(exports.quarantine_rank_lines(rank_lines), f"{database}.rank_quarantine", f"{location}/rank_quarantine")
     publish_table(exports.quarantine_index_lines(index_lines), f"{database}.index_quarantine", f"{location}/index_quarantine")
     return _serve(exports.read_rank_rows(rank_lines), exports.read_index_text(index_lines), database, location)
 
 
+def serve_index(idx: DataFrame, database: str, location: str) -> DataFrame:
+    """Put the index ``idx`` (word, titles) in place of the one that searches read; the ranks stay."""
+    ranks = idx.sparkSession.table(f"{database}.{RANK_TABLE}").where(F.col("qualifier") == "rank")
+    ranks = ranks.select(F.col("row_key").alias("title"), F.col("value").alias("rank_text"))
+    return _serve(ranks, idx.select("word", F.explode("titles").alias("title")), database, location)
+
+
 def serving_postings(spark: SparkSession, database: str) -> DataFrame:
     """(word, title) postings of the loaded index, one row for each."""
     return spark.table(f"{database}.{POSTING_TABLE}").select(F.col("row_key").alias("word"), F.col("value").alias("title"))

@@ -418,10 +418,12 @@ def index_cell_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_index_job(spark: SparkSession, root: str) -> DataFrame:
-    """The exported index brought up to date with the pages of the dump."""
-    return jobs.update_index_job(
-        _index_lines(spark, root), _lines(spark, root), new_run_dir(spark, "index-update"), "updated_index"
-    )
+    """The exported index brought up to date with the pages of the dump, and served in its place."""
+    database, location = (f"{name}_updated" for name in _serving(spark, root))
+    jobs.load_serving_tables_job(_rank_lines(spark, root), _index_lines(spark, root), database, location)
+    updated = jobs.update_index_job(_index_lines(spark, root), _lines(spark, root), new_run_dir(spark, "index-update"), "updated_index")
+    jobs.serve_index(updated, database, location)
+    return updated
 
 
 # ---------------------------------------------------------------- grade tables
