@@ -19,7 +19,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest of the vertex and its neighbours."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     linked = both.join(_lowest(both), "u").filter("v > u")
-    return linked.select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct()
+    return linked.select(F.col("v").alias("u"), F.least("u", "low").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -29,6 +29,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return others.unionByName(low.withColumnRenamed("low", "v")).distinct()
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Equal for two edge tables if they hold the same edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The component of every vertex that has an edge to another vertex.
 
@@ -42,11 +47,11 @@ def components(edges: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    state = None
+    state = _state(edges)
     while True:
         edges = _small_star(_large_star(edges)).checkpoint()
         # The edges no longer change when every vertex points at its component's smallest.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        now = _state(edges)
         if now == state:
             return edges
         state = now

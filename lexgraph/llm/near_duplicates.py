@@ -249,7 +249,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _hub_pairs(bands: DataFrame) -> DataFrame:
     """Pair every document with one document of each band it shares."""
-    turn = F.struct(F.xxhash64("band", "id").alias("turn"), F.col("id"))
+    turn = F.struct(F.xxhash64("id").alias("turn"), F.col("id"))
     hubs = bands.groupBy("band").agg(F.min(turn)["id"].alias("hub"), F.count("*").alias("n")).filter("n > 1")
     return bands.join(hubs, "band").filter("id <> hub").select("hub", "id").distinct()
 
@@ -324,8 +324,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = signed.select(F.col("id").alias("hub"), F.col("signature").alias("other"))
     likely = _hub_pairs(bands).join(hubs, "hub").join(signed.drop("n"), "id").filter(_alike("other", "signature") >= PERCENT / 100 - SLACK)
     links = _confirm(likely.select("hub", "id").checkpoint(), texts).checkpoint()
-    rest = _rest_links(bands, signed, components(links), texts)
-    groups = components(links.unionByName(rest)).select(F.col("u").alias("head"), F.col("v").alias("group"))
+    found = components(links)
+    groups = components(found.unionByName(_rest_links(bands, signed, found, texts))).select(F.col("u").alias("head"), F.col("v").alias("group"))
 
     heads = classes.select("digest", "head").join(groups, "head", "left")
     heads = heads.select("digest", F.coalesce("group", "head").alias("group"))
