@@ -247,11 +247,11 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_linked, "u bigint, v bigint")
 
 
-def _hub_pairs(bands: DataFrame) -> DataFrame:
-    """Pair every document with one document of each band it shares."""
+def _shared_bands(bands: DataFrame) -> DataFrame:
+    """The rows whose band belongs to several documents, with one of these as the band's ``hub``."""
     turn = F.struct(F.xxhash64("id").alias("turn"), F.col("id"))
-    hubs = bands.groupBy("band").agg(F.min(turn)["id"].alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    return bands.join(hubs, "band").filter("id <> hub").select("hub", "id").distinct()
+    hubs = bands.groupBy("band").agg(F.min(turn)["id"].alias("hub"), F.count("*").alias("many")).filter("many > 1")
+    return bands.join(hubs.drop("many"), "band")
 
 
 def _rest_links(bands: DataFrame, signed: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
@@ -319,10 +319,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     head = F.min("id").alias("head"), F.first("signature").alias("signature"), F.first("n").alias("n")
     classes = full.groupBy("digest").agg(*head).checkpoint()
     signed = classes.select(F.col("head").alias("id"), "signature", "n")
-    bands = signed.select("id", "n", F.posexplode(_bands("signature")).alias("number", "band"))
+    # Most bands belong to a single document; the others are few enough to store.
+    bands = _shared_bands(signed.select("id", "n", F.posexplode(_bands("signature")).alias("number", "band"))).checkpoint()
 
     hubs = signed.select(F.col("id").alias("hub"), F.col("signature").alias("other"))
-    likely = _hub_pairs(bands).join(hubs, "hub").join(signed.drop("n"), "id").filter(_alike("other", "signature") >= PERCENT / 100 - SLACK)
+    likely = bands.filter("id <> hub").select("hub", "id").distinct().join(hubs, "hub").join(signed.drop("n"), "id").filter(_alike("other", "signature") >= PERCENT / 100 - SLACK)
     links = _confirm(likely.select("hub", "id").checkpoint(), texts).checkpoint()
     found = components(links)
     groups = components(found.unionByName(_rest_links(bands, signed, found, texts))).select(F.col("u").alias("head"), F.col("v").alias("group"))
