@@ -83,3 +83,29 @@ def test_repeated_query_texts_all_get_the_answer(spark):
     jobs.refresh_serving_from_dump(_dump(spark), "searched", new_run_dir(spark, "searched"))
     hits = jobs.search_serving_tables(log, "searched").collect()
     assert sorted((r.query_id, r.title) for r in hits) == [(1, "B"), (1, "C"), (2, "B"), (2, "C")]
+
+
+def test_a_load_that_stopped_before_its_last_view_is_done_again(spark):
+    location = new_run_dir(spark, "stopped")
+    exports = lines_df(spark, "(A,2.5)"), lines_df(spark, "hat\tA#")
+    jobs.load_serving_tables_job(*exports, "stopped", location)
+    spark.sql(f"DROP VIEW stopped.{jobs.POSTING_TABLE}")
+    jobs.load_serving_tables_job(*exports, "stopped", location)
+    assert [tuple(r) for r in jobs.serving_postings(spark, "stopped").collect()] == [("hat", "A")]
+
+
+def test_searches_read_the_updated_index_with_the_old_ranks(spark):
+    location = new_run_dir(spark, "served")
+    index = lines_df(spark, "apple\tA#Old#")
+    jobs.load_serving_tables_job(lines_df(spark, "(A,2.5)", "(Old,1.0)"), index, "served", location)
+    updated = jobs.update_index_job(index, lines_df(spark, _page("A", "hat")), f"{location}-update", "served_index")
+    jobs.serve_index(updated, "served", location)
+    log = spark.createDataFrame([(1, "hat"), (2, "apple")], "query_id bigint, query string")
+    hits = jobs.search_serving_tables(log, "served").collect()
+    assert sorted((r.query_id, r.title, r["rank"]) for r in hits) == [(1, "A", 2.5), (2, "Old", 1.0)]
+
+
+def test_a_ranking_run_leaves_no_tables_behind(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    ranks = jobs.rank_pages_job(_dump(spark), new_run_dir(spark, "ranks"))
+    assert {t.name for t in spark.catalog.listTables()} == before and ranks.count() == 3
