@@ -8,7 +8,7 @@ per (src, dst) are pre-aggregated before any shuffle keyed by dst.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -119,3 +119,24 @@ def dead_link_targets(titles: DataFrame, links: DataFrame) -> DataFrame:
         "target", F.col("n_links").cast("bigint").alias("n_links"),
         F.col("n_linking_pages").cast("bigint").alias("n_linking_pages"),
     )
+
+
+def _capitalised(text: Column) -> Column:
+    """The text with its first character in upper case, if that is a single letter."""
+    first = F.upper(text.substr(1, 1))
+    return F.when(F.char_length(first) == 1, F.concat(first, F.substring(text, 2, 2**31 - 1))).otherwise(text)
+
+
+def repair_links(titles: DataFrame, links: DataFrame) -> DataFrame:
+    """The page that each dead link means, NULL if none is found: src, dst, target and n_links.
+
+    A link's target may carry a label after '|' and a section after '#', and wiki links may begin
+    in lower case.  The first of these that is a page counts: the target without its label,
+    without its section too, and both again with a capital.  Every different target is
+    looked up once, however many pages write it."""
+    dead = edge_counts(links).join(titles.select(F.col("title").alias("dst")), "dst", "left_anti")
+    short = F.substring_index("dst", "|", 1)
+    base = F.substring_index(short, "#", 1)
+    meant = dead.select("dst").distinct().select("dst", F.posexplode(F.array(short, base, _capitalised(short), _capitalised(base))).alias("turn", "title"))
+    found = meant.join(titles, "title").groupBy("dst").agg(F.min(F.struct("turn", "title"))["title"].alias("target"))
+    return dead.join(found, "dst", "left").select("src", "dst", "target", F.col("n").alias("n_links"))

@@ -59,3 +59,18 @@ WITH {DUMP_CTES}
 SELECT dst AS target, CAST(count(*) AS BIGINT) AS n_links, CAST(count(DISTINCT src) AS BIGINT) AS n_linking_pages
 FROM links WHERE dst NOT IN (SELECT title FROM titles) GROUP BY dst
 """
+
+# Upper case gives a single letter here for every character, so the one that has none is named.
+_CAPITAL = "CASE WHEN starts_with({0}, 'ß') THEN {0} ELSE upper(substr({0}, 1, 1)) || substr({0}, 2) END"
+
+REPAIR_LINKS = f"""
+WITH {DUMP_CTES},
+dead AS (
+  SELECT src, dst, split_part(dst, '|', 1) AS short, split_part(split_part(dst, '|', 1), '#', 1) AS base, count(*) AS n
+  FROM links WHERE dst NOT IN (SELECT title FROM titles) GROUP BY src, dst
+)
+SELECT src, dst, coalesce(a.title, b.title, c.title, d.title) AS target, CAST(n AS BIGINT) AS n_links
+FROM dead
+LEFT JOIN titles a ON a.title = short LEFT JOIN titles b ON b.title = base
+LEFT JOIN titles c ON c.title = {_CAPITAL.format("short")} LEFT JOIN titles d ON d.title = {_CAPITAL.format("base")}
+"""

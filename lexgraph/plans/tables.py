@@ -171,6 +171,12 @@ def dead_link_targets(spark: SparkSession, root: str) -> DataFrame:
     return graph.dead_link_targets(corpus.page_titles(contents), corpus.content_links(contents))
 
 
+def repair_links(spark: SparkSession, root: str) -> DataFrame:
+    """The page that each dead link means despite its label, section or lower-case first letter."""
+    contents = jobs.link_contents(_lines(spark, root))
+    return graph.repair_links(corpus.page_titles(contents), corpus.content_links(contents))
+
+
 def related_pages(spark: SparkSession, root: str) -> DataFrame:
     """The ten pages linked from most nearly the same pages as each page."""
     return related.related_pages(_graph(spark, root)[1])

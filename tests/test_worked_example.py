@@ -115,3 +115,20 @@ def test_no_python_in_plans(dump):
     assert "Python" not in plan and "ArrowEval" not in plan
     plan = graph.link_health(titles, F.broadcast(edges))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_dead_links_mean_the_page_without_label_section_or_small_letter(spark):
+    titles = spark.createDataFrame([("Apple",), ("C# notes",), ("ßa",)], "title string")
+    targets = ["apple", "Apple|fruit", "apple#Uses|x", "C# notes|x", "pear", "", "|x", "ßa#b", "Apple", "apple"]
+    links = spark.createDataFrame([("S", target) for target in targets], "src string, dst string")
+    found = {r.dst: (r.target, r.n_links) for r in graph.repair_links(titles, links).collect()}
+    assert found == {
+        "apple": ("Apple", 2),
+        "Apple|fruit": ("Apple", 1),
+        "apple#Uses|x": ("Apple", 1),
+        "C# notes|x": ("C# notes", 1),
+        "ßa#b": ("ßa", 1),
+        "pear": (None, 1),
+        "": (None, 1),
+        "|x": (None, 1),
+    }
