@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexgraph.functions.ordering import with_position
+from lexgraph.functions.patterns import WORD
 from lexgraph.functions.text import shard_of, term_order
 from lexgraph.operators.corpus import tokenize, word_offsets
 
@@ -19,16 +20,20 @@ from lexgraph.operators.corpus import tokenize, word_offsets
 def build_postings(records: DataFrame) -> DataFrame:
     """Distinct (word, title) pairs: the word occurs in some record of the title.
 
-    Records may repeat, so pages can be given as they are parsed.  Each record's
-    words are de-duplicated before the explode, and only words and titles are
-    shuffled, never page text."""
-    words = F.array_distinct(F.regexp_extract_all("index_text", F.lit(r"[A-Za-z]+"), 0))
+    Records may repeat, so pages can be given as they are parsed; page text is not shuffled."""
+    words = F.array_distinct(F.regexp_extract_all("index_text", F.lit(WORD), 0))
     return postings_of(records.select("title", words.alias("words")))
 
 
 def postings_of(contents: DataFrame) -> DataFrame:
-    """Distinct (word, title) pairs from the word list of every page."""
-    return contents.select(F.explode("words").alias("word"), "title").distinct()
+    """Distinct (word, title) pairs from the word list of every page.
+
+    The lists of a title's records meet in one row, where repeats are dropped.  So a title is
+    shuffled once for each of its records, not once for each of their words."""
+    lists = contents.select("title", F.array_join("words", " ").alias("words"))
+    lists = lists.groupBy("title").agg(F.collect_set("words").alias("lists"))
+    words = F.array_remove(F.array_distinct(F.split(F.array_join("lists", " "), " ")), "")
+    return lists.select(F.explode(words).alias("word"), "title")
 
 
 def updated_postings(stored: DataFrame, changed: DataFrame, fresh: DataFrame) -> DataFrame:

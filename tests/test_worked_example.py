@@ -117,6 +117,15 @@ def test_no_python_in_plans(dump):
     assert "Python" not in plan
 
 
+def test_postings_are_shuffled_by_title_only(spark):
+    # Made-up pages: one title on two records that share a word, and one record twice.
+    rows = [("T", "to be"), ("T", "be it"), ("U", "be"), ("U", "be"), ("V", "1 2")]
+    postings = index.build_postings(spark.createDataFrame(rows, "title string, index_text string"))
+    assert sorted(map(tuple, postings.collect())) == [("be", "T"), ("be", "U"), ("it", "T"), ("to", "T")]
+    plan = postings._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(title" in plan and "hashpartitioning(word" not in plan
+
+
 def test_dead_links_mean_the_page_without_label_section_or_small_letter(spark):
     titles = spark.createDataFrame([("Apple",), ("C# notes",), ("ßa",)], "title string")
     targets = ["apple", "Apple|fruit", "apple#Uses|x", "C# notes|x", "pear", "", "|x", "ßa#b", "Apple", "apple"]
