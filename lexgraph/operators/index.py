@@ -8,13 +8,20 @@ array is as long as the page list.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexgraph.functions.ordering import with_position
 from lexgraph.functions.patterns import WORD
 from lexgraph.functions.text import shard_of, term_order
-from lexgraph.operators.corpus import tokenize, word_offsets
+
+_WORD = re.compile(WORD)
 
 
 def build_postings(records: DataFrame) -> DataFrame:
@@ -66,17 +73,48 @@ def order_terms(postings: DataFrame) -> DataFrame:
     return with_position(counted, term_order("word")).select("position", "word", "n_titles")
 
 
-def term_frequency(text_records: DataFrame) -> DataFrame:
-    """Occurrences of each word in each title, over the title's distinct records."""
-    return tokenize(text_records).groupBy("word", "title").agg(F.count(F.lit(1)).alias("tf"))
+def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each word of each title; the offsets in its texts are code points."""
+    for batch in batches:
+        for title, texts in zip(batch.column("title"), batch.column("texts")):
+            places: dict[str, list[int]] = {}
+            for text in texts.as_py():
+                for found in _WORD.finditer(text):
+                    places.setdefault(found[0], []).append(found.start())
+            if places:
+                ends = np.cumsum([0, *map(len, places.values())])
+                offsets = pa.array(list(chain.from_iterable(places.values())), pa.int64())
+                columns = {
+                    "title": pa.repeat(title, len(places)),
+                    "word": pa.array(places),
+                    "offsets": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), offsets),
+                    "n_tokens": pa.repeat(pa.scalar(int(ends[-1])), len(places)),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+
+def word_places(records: DataFrame) -> DataFrame:
+    """Per word and title, the offsets of all its occurrences and the title's word count, n_tokens.
+
+    Repeated records count once.  The texts of a title meet in one row, so its words are counted
+    there and need no shuffle, and a task holds one title's words at a time."""
+    texts = records.groupBy("title").agg(F.collect_set("index_text").alias("texts"))
+    return texts.mapInArrow(_word_places, "title string, word string, offsets array<bigint>, n_tokens bigint")
+
+
+def term_frequency(text_records: DataFrame, with_lengths: bool = False) -> DataFrame:
+    """Occurrences of each word in each title, over the title's distinct records.
+
+    ``with_lengths`` adds the title's word count, n_tokens."""
+    tf = word_places(text_records).select("word", "title", F.size("offsets").cast("bigint").alias("tf"), "n_tokens")
+    return tf if with_lengths else tf.drop("n_tokens")
 
 
 def page_lengths(text_records: DataFrame, titles: DataFrame) -> DataFrame:
     """Per title, its word occurrences and distinct words; 0 and 0 without letters."""
-    per_word = tokenize(text_records).groupBy("title", "word").agg(F.count(F.lit(1)).alias("tf"))
-    sizes = per_word.groupBy("title").agg(
-        F.sum("tf").alias("n_tokens"), F.count(F.lit(1)).alias("n_words")
-    )
+    texts = text_records.groupBy("title").agg(F.array_join(F.collect_set("index_text"), " ").alias("text"))
+    words = texts.select("title", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+    sizes = words.select("title", F.size("words").alias("n_tokens"), F.size(F.array_distinct("words")).alias("n_words"))
     return titles.join(sizes, "title", "left").select(
         "title",
         F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
@@ -85,17 +123,17 @@ def page_lengths(text_records: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def term_weight(tf: DataFrame) -> DataFrame:
-    """Term frequency divided by the title's word count; weights of a title sum to 1."""
-    sizes = tf.groupBy("title").agg(F.sum("tf").alias("n_tokens"))
-    return tf.join(sizes, "title").select(
-        "word", "title", (F.col("tf") / F.col("n_tokens")).cast("double").alias("weight")
-    )
+    """Term frequency divided by the title's word count; weights of a title sum to 1.
+
+    The word count is the column n_tokens, or is summed up if ``tf`` lacks it."""
+    if "n_tokens" not in tf.columns:
+        tf = tf.join(tf.groupBy("title").agg(F.sum("tf").alias("n_tokens")), "title")
+    return tf.select("word", "title", (F.col("tf") / F.col("n_tokens")).cast("double").alias("weight"))
 
 
 def positional_index(text_records: DataFrame) -> DataFrame:
     """Per (word, title), the ascending distinct code-point offsets of the word."""
-    offsets = word_offsets(text_records)
-    return offsets.groupBy("word", "title").agg(F.sort_array(F.collect_set("offset")).alias("offsets"))
+    return word_places(text_records).select("word", "title", F.sort_array(F.array_distinct("offsets")).alias("offsets"))
 
 
 def top_terms_by_df(df: DataFrame, k: int = 100) -> DataFrame:

@@ -75,7 +75,7 @@ def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def page_lengths(spark: SparkSession, root: str) -> DataFrame:
     pages = _pages(spark, root)
-    return index.page_lengths(corpus.text_records(pages), corpus.page_titles(pages))
+    return index.page_lengths(pages, corpus.page_titles(pages))
 
 
 # ---------------------------------------------------------------- index
@@ -108,15 +108,15 @@ def write_index_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def positional_index(spark: SparkSession, root: str) -> DataFrame:
-    return index.positional_index(_text_records(spark, root))
+    return index.positional_index(_pages(spark, root))
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return index.term_frequency(_text_records(spark, root))
+    return index.term_frequency(_pages(spark, root))
 
 
 def term_weight(spark: SparkSession, root: str) -> DataFrame:
-    return index.term_weight(index.term_frequency(_text_records(spark, root)))
+    return index.term_weight(index.term_frequency(_pages(spark, root), with_lengths=True))
 
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:

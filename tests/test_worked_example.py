@@ -126,6 +126,22 @@ def test_postings_are_shuffled_by_title_only(spark):
     assert "hashpartitioning(title" in plan and "hashpartitioning(word" not in plan
 
 
+def test_word_statistics_never_shuffle_or_sort_words(spark):
+    # Made-up pages: a title on two records, and one of them twice.
+    rows = [("T", "to be to"), ("T", "to be to"), ("T", "be"), ("U", "1 2")]
+    records = spark.createDataFrame(rows, "title string, index_text string")
+    tf = index.term_frequency(records, with_lengths=True)
+    weights, places = index.term_weight(tf), index.positional_index(records)
+    lengths = index.page_lengths(records, records.select("title").distinct())
+    assert sorted(map(tuple, tf.collect())) == [("be", "T", 2, 4), ("to", "T", 2, 4)]
+    assert sorted(map(tuple, weights.collect())) == [("be", "T", 0.5), ("to", "T", 0.5)]
+    assert sorted(map(tuple, places.collect())) == [("be", "T", [0, 3]), ("to", "T", [0, 6])]
+    assert sorted(map(tuple, lengths.collect())) == [("T", 4, 2), ("U", 0, 0)]
+    for found in (tf, weights, places, lengths):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(title" in plan and "hashpartitioning(word" not in plan and "word#" not in "".join(x for x in plan.splitlines() if "Aggregate" in x or "Sort " in x)
+
+
 def test_dead_links_mean_the_page_without_label_section_or_small_letter(spark):
     titles = spark.createDataFrame([("Apple",), ("C# notes",), ("ßa",)], "title string")
     targets = ["apple", "Apple|fruit", "apple#Uses|x", "C# notes|x", "pear", "", "|x", "ßa#b", "Apple", "apple"]
