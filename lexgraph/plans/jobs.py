@@ -19,7 +19,7 @@ from lexgraph.functions.text import rank_text, shard_of, titles_cell
 from lexgraph.operators import cells as cell_ops
 from lexgraph.operators import corpus, graph, index, rank, search
 from lexgraph.plans.sinks import export_index_text, point_table, publish_table, write_ranks_text
-from lexgraph.session import shared_dir, written_once
+from lexgraph.session import shared_dir, stored, written_once
 from lexgraph.sources import exports
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def update_index_job(index_lines: DataFrame, changed_lines: DataFrame, out_dir:
     Pages of the dump lose their old postings and get their present ones; all others keep
     theirs.  Malformed export lines are set aside in ``<table>_quarantine``."""
     publish_table(exports.quarantine_index_lines(index_lines), f"{table}_quarantine", f"{out_dir}/quarantine")
-    contents = corpus.page_contents(corpus.extract_pages(changed_lines)).select("title", "words").checkpoint()
+    contents = stored(corpus.page_contents(corpus.extract_pages(changed_lines)).select("title", "words"), "contents")
     postings = index.updated_postings(exports.read_index_text(index_lines), contents, index.postings_of(contents))
     updated = index.inverted_index(postings).select("word", "titles", shard_of("word").alias("shard"))
     return publish_table(updated, table, f"{out_dir}/table")
@@ -148,7 +148,7 @@ def _serve(ranks: DataFrame, postings: DataFrame, database: str, location: str)
     titles, the store keeps one cell for each word and title, which the search reads."""
     spark = ranks.sparkSession
     ensure_database(spark, database, location)
-    postings = postings.checkpoint()
+    postings = stored(postings, "postings")
     pieces = postings.select("word", F.explode(F.split("title", "#")).alias("title")).where("title <> ''")
     folder = f"{location}/version={uuid.uuid4().hex[:12]}"
     for table, cells in (
@@ -261,10 +261,10 @@ def score_report_job(log_rows: DataFrame, table: str, path: str) -> DataFrame:
 def refresh_serving_from_dump(lines: DataFrame, database: str, location: str) -> DataFrame:
     """Rebuild both serving tables from one dump snapshot.
 
-    The pages are parsed once, into a checkpointed table without their text.  The index and
+    The pages are parsed once, into a stored table without their text.  The index and
     the ranks are both computed from it, and readers are switched to them together when
     both are complete."""
     shared_dir(lines.sparkSession)
-    contents = corpus.page_contents(corpus.extract_pages(lines)).checkpoint()
+    contents = stored(corpus.page_contents(corpus.extract_pages(lines)), "contents")
     ranks = rank.pagerank(*graph_of(contents)).ranks.select("title", rank_text("rank").alias("rank_text"))
     return _serve(ranks, index.postings_of(contents), database, location)

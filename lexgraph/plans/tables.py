@@ -18,7 +18,7 @@ from lexgraph.functions.ordering import with_position
 from lexgraph.operators import cells as cell_ops
 from lexgraph.operators import corpus, graph, index, rank, reach, related, retrieval, search, typing_help
 from lexgraph.plans import jobs, sinks
-from lexgraph.session import new_run_dir, shared_dir
+from lexgraph.session import new_run_dir, shared_dir, stored
 from lexgraph.sources import exports
 from lexgraph.sources.lines import read_table
 
@@ -322,7 +322,7 @@ def unranked_index_titles(spark: SparkSession, root: str) -> DataFrame:
 def search_dump(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged query over the dump's own index and ranks."""
     shared_dir(spark)
-    contents = corpus.page_contents(_pages(spark, root)).checkpoint()
+    contents = stored(corpus.page_contents(_pages(spark, root)), "contents")
     ranks = rank.pagerank(*jobs.graph_of(contents)).ranks
     return search.search(_queries(spark, root), index.postings_of(contents), ranks)
 
@@ -352,7 +352,7 @@ def phrase_search_job(spark: SparkSession, root: str) -> DataFrame:
 def relevance_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten pages that say most about each logged query's words."""
     shared_dir(spark)
-    tf = index.term_frequency(_text_records(spark, root)).checkpoint()
+    tf = stored(index.term_frequency(_pages(spark, root)), "term-frequency")
     n_pages = corpus.page_titles(_pages(spark, root)).count()
     return search.each_text_once(_queries(spark, root), lambda texts: retrieval.relevance_search(texts, tf, n_pages))
 
