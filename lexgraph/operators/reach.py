@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexgraph.functions.joins import broadcast_if_small
 from lexgraph.session import new_run_dir
 
 SHRINKS = 0.9  # trimming goes on while it leaves less than this share of the edges
@@ -98,19 +99,31 @@ def link_cores(titles: DataFrame, edges: DataFrame) -> DataFrame:
 
     core is the greatest k for which a set of pages holds this one and gives each of its pages k
     neighbours within.  Every page starts with its number of neighbours and then takes the
-    greatest k such that k neighbours have k or more, until nothing changes.  Neighbours are
-    counted by value first, so a hub's neighbours are never gathered in one row."""
+    greatest k such that k neighbours have k or more, until nothing changes.  After the first
+    round only pages with a neighbour that fell below them are looked at again, since all others
+    keep their k.  Neighbours are counted by value first, so a hub's neighbours are never
+    gathered in one row."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where("src <> dst").distinct().checkpoint()
-    cores = links.groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("n_neighbours"))
-    cores = cores.withColumn("core", F.col("n_neighbours")).checkpoint()
-    total, before = cores.agg(F.sum("core")).first()[0], None
-    while total != before:
-        values = links.join(cores.select(F.col("title").alias("dst"), "core"), "dst").groupBy(F.col("src").alias("title"), "core").agg(F.count(F.lit(1)).alias("n"))
-        upto = Window.partitionBy("title").orderBy(F.desc("core"))
-        values = values.select("title", F.least("core", F.sum("n").over(upto)).alias("reached"))
-        depth = values.groupBy("title").agg(F.max("reached").alias("core"))
-        cores = cores.drop("core").join(depth, "title").checkpoint()
-        total, before = cores.agg(F.sum("core")).first()[0], total
+    named = both.where("src <> dst").distinct().checkpoint()
+    pages = named.groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("n_neighbours"))
+    pages = pages.withColumn("page", F.monotonically_increasing_id()).checkpoint()  # numbers are shorter than titles
+    numbers = pages.select("title", "page")
+    links = named.join(numbers.toDF("src", "page"), "src").join(numbers.toDF("dst", "other"), "dst").select("page", "other").checkpoint()
+    cores, asked = pages.select("page", F.col("n_neighbours").alias("core")), links
+    while True:
+        values = asked.join(cores.select(F.col("page").alias("other"), "core"), "other").groupBy("page", "core").agg(F.count(F.lit(1)).alias("n"))
+        upto = Window.partitionBy("page").orderBy(F.desc("core"))
+        values = values.select("page", F.least("core", F.sum("n").over(upto)).alias("reached"))
+        depth = values.groupBy("page").agg(F.max("reached").alias("depth"))
+        fell = F.coalesce(F.col("depth") < F.col("core"), F.lit(False))
+        cores = cores.select("page", "core").join(depth, "page", "left")
+        cores = cores.select("page", F.when(fell, F.col("depth")).otherwise(F.col("core")).alias("core"), fell.alias("fell")).checkpoint()
+        fallen = broadcast_if_small(cores.where("fell").select(F.col("page").alias("other"), F.col("core").alias("low")))
+        passed = links.join(fallen, "other").groupBy("page").agg(F.min("low").alias("low"))
+        touched = passed.join(cores, "page").where("low < core").select("page").checkpoint()
+        if touched.isEmpty():
+            break
+        asked = links.join(broadcast_if_small(touched), "page", "left_semi")
+    known = pages.join(cores, "page").select("title", "n_neighbours", "core")
     none = F.lit(0).cast("bigint")
-    return titles.join(cores, "title", "left").select("title", F.coalesce("n_neighbours", none).alias("n_neighbours"), F.coalesce("core", none).alias("core"))
+    return titles.join(known, "title", "left").select("title", F.coalesce("n_neighbours", none).alias("n_neighbours"), F.coalesce("core", none).alias("core"))

@@ -88,3 +88,13 @@ def test_a_page_with_thousands_of_links_does_not_make_all_pairs(spark):
     assert pairs.count() < 100_000
     few = [e for e in edges if e[1] < "p12"]
     assert sorted(tuple(r) for r in related.related_pages(_graph(spark, few)[1], 3).collect()) == _related(few, 3)
+
+
+def test_cores_look_again_only_at_pages_next_to_one_that_fell(spark, monkeypatch):
+    # A chain falls page by page from its end: each page has two neighbours, the last one has one.
+    edges = [(f"p{i}", f"p{i + 1}") for i in range(5)] + [(a, b) for a in ("p0", "k1", "k2") for b in ("k1", "k2", "k3")]
+    looked_at, broadcast = [], reach.broadcast_if_small
+    monkeypatch.setattr(reach, "broadcast_if_small", lambda df: looked_at.append(df.count()) or broadcast(df))
+    found = {r.title: r.core for r in reach.link_cores(*_graph(spark, edges)).collect()}
+    assert found == {"p0": 3, "k1": 3, "k2": 3, "k3": 3} | {f"p{i}": 1 for i in range(1, 6)}
+    assert max(looked_at) <= 2
