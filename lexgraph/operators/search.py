@@ -65,21 +65,17 @@ def search(queries: DataFrame, postings: DataFrame, ranks: DataFrame) -> DataFra
 
 
 def search_hit_counts(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per query: distinct words, words known to the index and distinct hit titles."""
-    words = split_queries(queries)
-    vocabulary = postings.select("word").distinct()
-    known = words.join(vocabulary, "word", "left_semi")
-    n_words = words.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_words"))
-    n_known = known.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_known"))
-    n_hits = (
-        lookup_postings(known, postings).select("query_id", "title").distinct()
-        .groupBy("query_id").agg(F.count(F.lit(1)).alias("n_hits"))
-    )
-    out = queries.join(n_words, "query_id", "left").join(n_known, "query_id", "left").join(n_hits, "query_id", "left")
-    return out.select(
+    """Per query: distinct words, words known to the index and distinct hit titles.
+
+    Many queries repeat the text of others, so hits are counted once for each text."""
+    words = queries.select("query").distinct().select("query", F.explode(query_words("query")).alias("word"))
+    hits = words.join(postings, "word").groupBy("query")
+    counts = hits.agg(F.count_distinct("word").alias("n_known"), F.count_distinct("title").alias("n_hits"))
+    return queries.join(counts, "query", "left").select(
         "query_id",
         "query",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_words", "n_known", "n_hits")],
+        F.size(query_words("query")).cast("bigint").alias("n_words"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_known", "n_hits")],
     )
 
 

@@ -196,3 +196,15 @@ def test_term_order_and_shards(spark, tmp_path):
     for r in sorted(lines, key=lambda r: (r["shard"], r["line_no"])):
         by_shard.setdefault(r["shard"], []).append(r["line"].split("\t")[0])
     assert by_shard == {0: ["ant", "APPLE", "Apple", "apple", "Go"], 1: ["hat", "Zoo", "zoo"]}
+
+
+def test_hit_counts_read_the_postings_once(spark, capsys):
+    queries = spark.createDataFrame([(1, "a b x"), (2, "a b x"), (3, None), (4, " ")], "query_id bigint, query string")
+    postings = spark.createDataFrame([("a", "P"), ("b", "P"), ("b", "Q"), ("c", "R")], "word string, title string")
+    counts = search.search_hit_counts(queries, postings)
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in counts.collect()) == [(1, 3, 2, 2), (2, 3, 2, 2), (3, 0, 0, 0), (4, 0, 0, 0)]
+    capsys.readouterr()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    search.search_hit_counts(queries, postings).explain()
+    spark.conf.unset("spark.sql.adaptive.enabled")
+    assert capsys.readouterr().out.count("ExistingRDD[word") == 1
