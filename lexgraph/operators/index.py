@@ -46,9 +46,10 @@ def postings_of(contents: DataFrame) -> DataFrame:
 def updated_postings(stored: DataFrame, changed: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored postings with those of the ``changed`` titles replaced by ``fresh`` ones.
 
-    A changed title without fresh postings leaves the index; other titles keep theirs."""
+    A changed title without fresh postings leaves the index; other titles keep theirs.  Stored
+    postings may repeat.  Fresh ones are distinct and of changed titles only, so they need no shuffle."""
     kept = stored.join(changed.select("title"), "title", "left_anti")
-    return kept.select("word", "title").unionByName(fresh.select("word", "title")).distinct()
+    return kept.select("word", "title").distinct().unionByName(fresh.select("word", "title"))
 
 
 def inverted_index(postings: DataFrame) -> DataFrame:

@@ -128,10 +128,10 @@ def rank_cells(rows: DataFrame) -> DataFrame:
     return cell_ops.table_to_cells(named, "title", RANK_TABLE, ["title", "rank"])
 
 
-def index_cells(postings: DataFrame) -> DataFrame:
+def index_cells(idx: DataFrame) -> DataFrame:
     """Index table cells: per word, 'word' = the word, 'title' = its titles,
     ascending, each followed by '#'."""
-    per_word = postings.groupBy("word").agg(titles_cell(F.sort_array(F.collect_set("title"))).alias("title"))
+    per_word = idx.select("word", titles_cell("titles").alias("title"))
     return cell_ops.table_to_cells(per_word, "word", INDEX_TABLE, ["word", "title"])
 
 
@@ -140,23 +140,22 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
-def _serve(ranks: DataFrame, postings: DataFrame, database: str, location: str) -> DataFrame:
+def _serve(ranks: DataFrame, idx: DataFrame, database: str, location: str) -> DataFrame:
     """Store both serving tables in a new folder, then switch readers to it in one step.
 
     The tables are views of one store, itself a view of the folder; replacing that one view
     changes them together.  Beside the index table, whose cells hold a word's whole list of
-    titles, the store keeps one cell for each word and title, which the search reads."""
+    titles, the store keeps one cell for each word and title, which the search reads.  These are
+    cut from the stored lists, so postings are shuffled only to make the lists."""
     spark = ranks.sparkSession
     ensure_database(spark, database, location)
-    postings = stored(postings, "postings")
-    pieces = postings.select("word", F.explode(F.split("title", "#")).alias("title")).where("title <> ''")
     folder = f"{location}/version={uuid.uuid4().hex[:12]}"
-    for table, cells in (
-        (RANK_TABLE, rank_cells(ranks)),
-        (INDEX_TABLE, index_cells(postings)),
-        (POSTING_TABLE, cell_ops.table_to_cells(pieces, "word", INDEX_TABLE, ["title"])),
-    ):
-        cells.write.parquet(f"{folder}/table_name={table}")
+    lists = index_cells(idx)
+    rank_cells(ranks).write.parquet(f"{folder}/table_name={RANK_TABLE}")
+    lists.write.parquet(f"{folder}/table_name={INDEX_TABLE}")
+    lists = spark.read.schema(lists.schema).parquet(f"{folder}/table_name={INDEX_TABLE}").where("qualifier = 'title'")
+    pieces = lists.select("row_key", "family", "qualifier", F.explode(F.split("value", "#")).alias("value")).where("value <> ''")
+    pieces.write.parquet(f"{folder}/table_name={POSTING_TABLE}")
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{STORE} AS SELECT * FROM parquet.`{folder}`")
     for table in (RANK_TABLE, INDEX_TABLE, POSTING_TABLE):
         spark.sql(
@@ -187,14 +186,15 @@ def load_serving_tables_job(
         return serving_cells(spark, database)
     publish_table(exports.quarantine_rank_lines(rank_lines), f"{database}.rank_quarantine", f"{location}/rank_quarantine")
     publish_table(exports.quarantine_index_lines(index_lines), f"{database}.index_quarantine", f"{location}/index_quarantine")
-    return _serve(exports.read_rank_rows(rank_lines), exports.read_index_text(index_lines), database, location)
+    idx = index.inverted_index(exports.read_index_text(index_lines))
+    return _serve(exports.read_rank_rows(rank_lines), idx, database, location)
 
 
 def serve_index(idx: DataFrame, database: str, location: str) -> DataFrame:
-    """Put the index ``idx`` (word, titles) in place of the one that searches read; the ranks stay."""
+    """Put the index ``idx`` (word, ascending titles) in place of the one that searches read; the ranks stay."""
     ranks = idx.sparkSession.table(f"{database}.{RANK_TABLE}").where(F.col("qualifier") == "rank")
     ranks = ranks.select(F.col("row_key").alias("title"), F.col("value").alias("rank_text"))
-    return _serve(ranks, idx.select("word", F.explode("titles").alias("title")), database, location)
+    return _serve(ranks, idx, database, location)
 
 
 def serving_postings(spark: SparkSession, database: str) -> DataFrame:
@@ -267,4 +267,4 @@ def refresh_serving_from_dump(lines: DataFrame, database: str, location: str) ->
     shared_dir(lines.sparkSession)
     contents = stored(corpus.page_contents(corpus.extract_pages(lines)), "contents")
     ranks = rank.pagerank(*graph_of(contents)).ranks.select("title", rank_text("rank").alias("rank_text"))
-    return _serve(ranks, index.postings_of(contents), database, location)
+    return _serve(ranks, index.inverted_index(index.postings_of(contents)), database, location)

@@ -109,3 +109,12 @@ def test_a_ranking_run_leaves_no_tables_behind(spark):
     before = {t.name for t in spark.catalog.listTables()}
     ranks = jobs.rank_pages_job(_dump(spark), new_run_dir(spark, "ranks"))
     assert {t.name for t in spark.catalog.listTables()} == before and ranks.count() == 3
+
+
+def test_lists_of_titles_become_cells_without_a_shuffle(spark, capsys):
+    idx = spark.createDataFrame([("a", ["P", "Q#R"]), ("b", ["P"])], "word string, titles array<string>")
+    cells = jobs.index_cells(idx)
+    assert {(r.row_key, r.value) for r in cells.collect() if r.qualifier == "title"} == {("a", "P#Q#R#"), ("b", "P#")}
+    capsys.readouterr()
+    cells.explain()
+    assert "Exchange" not in capsys.readouterr().out
