@@ -152,7 +152,8 @@ def _serve(ranks: DataFrame, idx: DataFrame, database: str, location: str) -> Da
     folder = f"{location}/version={uuid.uuid4().hex[:12]}"
     lists = index_cells(idx)
     rank_cells(ranks).write.parquet(f"{folder}/table_name={RANK_TABLE}")
-    lists.write.parquet(f"{folder}/table_name={INDEX_TABLE}")
+    # Lists of many words hold the same titles, often further apart than the default codec looks back.
+    lists.write.option("compression", "zstd").parquet(f"{folder}/table_name={INDEX_TABLE}")
     lists = spark.read.schema(lists.schema).parquet(f"{folder}/table_name={INDEX_TABLE}").where("qualifier = 'title'")
     pieces = lists.select("row_key", "family", "qualifier", F.explode(F.split("value", "#")).alias("value")).where("value <> ''")
     pieces.write.parquet(f"{folder}/table_name={POSTING_TABLE}")

@@ -1,6 +1,7 @@
 """Jobs that are run again: after an interruption, over earlier results, with newer exports."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,15 @@ def test_lists_of_titles_become_cells_without_a_shuffle(spark, capsys):
     capsys.readouterr()
     cells.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_served_lists_of_the_same_titles_take_little_space(spark):
+    rng = random.Random(5)
+    titles = sorted(f"{rng.getrandbits(64):016x}" for _ in range(5000))  # made up for the test
+    idx = spark.createDataFrame([(f"w{i}", titles) for i in range(20)], "word string, titles array<string>").coalesce(1)
+    ranks = spark.createDataFrame([(titles[0], "1.0")], "title string, rank_text string")
+    location = new_run_dir(spark, "serving").removeprefix("file:")
+    jobs._serve(ranks, idx, "serving_space", location)
+    assert jobs.serving_postings(spark, "serving_space").where("word = 'w7'").count() == 5000
+    files = [os.path.join(d, name) for d, _, names in os.walk(location) if d.endswith(jobs.INDEX_TABLE) for name in names]
+    assert 0 < sum(map(os.path.getsize, files)) < 20 * 5000 * 17 / 4
