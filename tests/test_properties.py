@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexgraph.operators import rank, search
 from lexgraph.plans import sinks
+from lexgraph.plans.numbered_titles import from_bytes, to_bytes
 from lexgraph.session import shared_dir
 from lexgraph.sources import exports
 from lexgraph.sources.lines import scan_lines
@@ -137,6 +138,21 @@ def test_index_text_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, postings.collect()))
 
 
+def test_index_text_is_written_from_numbers_of_titles(spark, tmp_path):
+    names = ["é", "#", "", "A b", *(f"A long title, number {i}" for i in range(12_000))]
+    rows = [("go", names), ("Go", names[::3]), ("GO", ["#"]), ("hat", names[1::2]), ("none", []), ("twice", ["A b", "A b", None])]
+    idx = spark.createDataFrame(rows, "word string, titles array<string>")
+    cells = {word: "#".join(sorted((t for t in titles if t is not None), key=str.encode)) for word, titles in rows}
+    sinks.export_index_text(idx, str(tmp_path / "idx"))
+    for shard, words in ((0, ["GO", "Go", "go"]), (1, ["hat", "none", "twice"])):
+        (written,) = (tmp_path / "idx" / f"shard={shard}").glob("*.txt")
+        assert written.read_bytes().decode() == "".join(f"{word}\t{cells[word]}#\n" for word in words)
+    steps = np.r_[0, 127, 128, 1 << 34, np.ones(10_000, int)]
+    packed, _ = to_bytes(steps)
+    assert from_bytes(packed).tolist() == steps.tolist()
+    assert len(packed) < 10_012  # a byte for each title that follows its neighbour
+
+
 def test_stream_search_equals_batch_search(spark, tmp_path):
     postings = spark.createDataFrame([("a", "P"), ("a", "Q"), ("b", "R")], "word string, title string")
     ranks = spark.createDataFrame([("P", 2.0), ("Q", 3.0), ("R", 1.0)], "title string, rank double")
