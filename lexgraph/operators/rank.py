@@ -15,7 +15,8 @@ The node state (title, out_degree, rank) is hash-partitioned by title with the
 same bucket count, so each step is: a join of edges and state that needs no
 exchange, one partially aggregated shuffle of contributions keyed by dst (hub
 pages are combined map-side before the shuffle), and a co-partitioned left join
-back onto the state.  Edges and every step's state are written as bucketed
+back onto the state.  Both are merge joins, since a broadcast would pass the ranks
+through the driver in every step.  Edges and every step's state are written as bucketed
 tables in the shared folder: that cuts the lineage, keeps the hash
 partitioning visible to the planner, survives lost executors and lets an
 interrupted run resume.  D_i and the L1 change are two scalars observed while
@@ -92,14 +93,14 @@ def rank_graph(titles: DataFrame, edges: DataFrame, partitions: int | None = Non
 def inflow(weights: DataFrame, state: DataFrame) -> DataFrame:
     """(title, inflow): rank received over in-links, sum of r(u) * w(u, v)."""
     ranks = state.select(F.col("title").alias("src"), "rank")
-    contrib = weights.join(ranks, "src").select("dst", (F.col("rank") * F.col("w")).alias("c"))
+    contrib = weights.join(ranks.hint("merge"), "src").select("dst", (F.col("rank") * F.col("w")).alias("c"))
     return contrib.groupBy(F.col("dst").alias("title")).agg(F.sum("c").alias("inflow"))
 
 
 def step(weights: DataFrame, state: DataFrame, base: float, damping: float = DAMPING) -> DataFrame:
     """One ranking step; the previous rank is kept in ``prev`` for the L1 change."""
     got = inflow(weights, state)
-    return state.join(got, "title", "left").select(
+    return state.join(got.hint("merge"), "title", "left").select(
         "title",
         "out_degree",
         (F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) + F.lit(base)).alias("rank"),

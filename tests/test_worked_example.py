@@ -117,6 +117,16 @@ def test_no_python_in_plans(dump):
     assert "Python" not in plan
 
 
+def test_a_ranking_step_broadcasts_nothing(dump):
+    _, _, titles, edges = dump
+    weights, state = (table.localCheckpoint() for table in rank.rank_graph(titles, edges))
+    stepped = rank.step(weights, state, 0.15)
+    assert stepped.count() == titles.count()
+    stepped.collect()
+    plan = stepped._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan.split("Initial Plan")[0]
+
+
 def test_postings_are_shuffled_by_title_only(spark):
     # Made-up pages: one title on two records that share a word, and one record twice.
     rows = [("T", "to be"), ("T", "be it"), ("U", "be"), ("U", "be"), ("V", "1 2")]
