@@ -18,6 +18,9 @@ def _candidates(known: DataFrame, k: int) -> DataFrame:
     Pairs with a single linker in common are as similar as their pages have few linkers, so each
     linker offers only its ``k + 1`` pages with the fewest.  Pairs with more in common share a
     linker that is not the longest list of either page; only through these are pairs made."""
+    for name, key in (("n", "title"), ("length", "src")):
+        if name not in known.columns:
+            known = known.join(known.groupBy(key).agg(F.count(F.lit(1)).alias(name)), key)
     few = best_of_each(known, ["src"], [F.asc("n"), F.asc("title")], k + 1).select("src", F.col("title").alias("b"))
     single = known.select("src", F.col("title").alias("a")).join(few, "src")
     longest = known.groupBy("title").agg(F.max(F.struct("length", "src"))["src"].alias("longest"))
